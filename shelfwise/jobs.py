@@ -1,19 +1,27 @@
 """Named queries over a folder of staged source tables.
 
 Each function takes ``(spark, tables_dir)``, reads the tables it needs from
-``<tables_dir>/<name>.parquet`` and returns the query's DataFrame without
-running it. Parameters keep their documented defaults here; call the
-operators directly to change them.
+``<tables_dir>/<name>.parquet`` and returns the query's DataFrame. Jobs
+whose purpose includes storing a table write it under a fresh folder in the
+session's shared checkpoint folder and return the stored table. Parameters
+keep their documented defaults here; call the operators directly to change
+them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import audit as audit_ops
 from shelfwise.operators import gold as gold_ops
+from shelfwise.operators import orders as order_ops
 from shelfwise.operators import quality as quality_ops
+from shelfwise.operators import rates as rate_ops
 from shelfwise.operators import reports as report_ops
 from shelfwise.operators.dimensions import canonical_products as _canonical_products
+from shelfwise.schemas import SOURCE_TABLES
+from shelfwise.session import new_work_dir
+from shelfwise.sources.silver import write_and_read, write_silver
 from shelfwise.sources.tables import read_table
 
 
@@ -38,8 +46,11 @@ def gold_reorder_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The declared checks; failing rows are stored next to the report."""
     result = quality_ops.declared_checks(_t(spark, root, "order_products"), _gold(spark, root))
-    return result.report
+    folder = new_work_dir(spark, "quality")
+    quality_ops.write_failing_rows(result, f"{folder}/failing_rows")
+    return write_and_read(result.report, f"{folder}/report")
 
 
 def reorder_pressure(spark: SparkSession, root: str) -> DataFrame:
@@ -61,4 +72,158 @@ def gold_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canonical_products(spark: SparkSession, root: str) -> DataFrame:
-    return _canonical_products(_t(spark, root, "products"), _t(spark, root, "departments"))
+    """Clean product dimension, stored as a Silver table."""
+    dim = _canonical_products(_t(spark, root, "products"), _t(spark, root, "departments"))
+    return write_and_read(dim, f"{new_work_dir(spark, 'silver')}/canonical_products")
+
+
+# -- Rates and basket shapes ---------------------------------------------------
+
+
+def product_reorder_rate(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.product_reorder_rate(_t(spark, root, "order_products"))
+
+
+def department_reorder_rate(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.department_reorder_rate(
+        _t(spark, root, "order_products"), _t(spark, root, "products"), _t(spark, root, "departments")
+    )
+
+
+def aisle_reorder_rate(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.aisle_reorder_rate(_t(spark, root, "order_products"), _t(spark, root, "products"))
+
+
+def units_rollup_department_aisle(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.units_rollup_department_aisle(
+        _t(spark, root, "order_products"), _t(spark, root, "products")
+    )
+
+
+def cart_position_reorder_rate(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.cart_position_reorder_rate(_t(spark, root, "order_products"))
+
+
+def product_mean_cart_position(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.product_mean_cart_position(_t(spark, root, "order_products"))
+
+
+def top_products_per_department(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.top_products_per_department(
+        _t(spark, root, "order_products"), _t(spark, root, "products")
+    )
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.basket_size_distribution(_t(spark, root, "order_products"))
+
+
+def basket_department_mix(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.basket_department_mix(_t(spark, root, "order_products"), _t(spark, root, "products"))
+
+
+def reorder_rate_by_gap(spark: SparkSession, root: str) -> DataFrame:
+    return rate_ops.reorder_rate_by_gap(_t(spark, root, "order_products"), _t(spark, root, "order_headers"))
+
+
+# -- Orders and customers ------------------------------------------------------
+
+
+def order_time_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.order_time_heatmap(_t(spark, root, "order_headers"))
+
+
+def days_since_prior_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.days_since_prior_histogram(_t(spark, root, "order_headers"))
+
+
+def order_number_retention(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.order_number_retention(_t(spark, root, "order_headers"))
+
+
+def user_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.user_order_summary(_t(spark, root, "order_products"), _t(spark, root, "order_headers"))
+
+
+def user_timeline_days(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.user_timeline_days(_t(spark, root, "order_headers"))
+
+
+def product_repurchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.product_repurchase_interval(
+        _t(spark, root, "order_products"), _t(spark, root, "order_headers")
+    )
+
+
+def buy_again_list(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.buy_again_list(_t(spark, root, "order_products"), _t(spark, root, "order_headers"))
+
+
+def product_stickiness(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.product_stickiness(_t(spark, root, "order_products"), _t(spark, root, "order_headers"))
+
+
+def top_products_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.top_products_per_hour(
+        _t(spark, root, "order_products"), _t(spark, root, "order_headers")
+    )
+
+
+def eval_set_split_summary(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.eval_set_split_summary(
+        _t(spark, root, "order_products"),
+        _t(spark, root, "order_headers"),
+        _t(spark, root, "order_products_train"),
+    )
+
+
+def order_lines_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Denormalised order lines, stored as Parquet."""
+    enriched = order_ops.order_lines_enriched(
+        _t(spark, root, "order_products"),
+        _t(spark, root, "order_headers"),
+        _t(spark, root, "products"),
+        _t(spark, root, "departments"),
+    )
+    return write_and_read(enriched, f"{new_work_dir(spark, 'silver')}/order_lines_enriched")
+
+
+# -- Audits --------------------------------------------------------------------
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return audit_ops.duplicate_rows_report({name: _t(spark, root, name) for name in SOURCE_TABLES})
+
+
+def orphan_references_report(spark: SparkSession, root: str) -> DataFrame:
+    return audit_ops.orphan_references_report(*(_t(spark, root, name) for name in SOURCE_TABLES))
+
+
+def dedup_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeats removed; the result is stored as a table."""
+    unique = audit_ops.dedup_rows(_t(spark, root, "order_products"))
+    return write_and_read(unique, f"{new_work_dir(spark, 'silver')}/order_products_dedup")
+
+
+def typing_rejects_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine unreadable day gaps; valid rows continue with a numeric gap."""
+    headers = _t(spark, root, "order_headers")
+    folder = new_work_dir(spark, "typing")
+    write_silver(audit_ops.day_gap_valid(headers), f"{folder}/order_headers_valid")
+    return write_and_read(audit_ops.day_gap_rejects(headers), f"{folder}/order_headers_rejects")
+
+
+def reorder_flag_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit_ops.reorder_flag_audit(_t(spark, root, "order_products"), _t(spark, root, "order_headers"))
+
+
+def order_sequence_check(spark: SparkSession, root: str) -> DataFrame:
+    return audit_ops.order_sequence_check(_t(spark, root, "order_headers"))
+
+
+def first_order_gap_check(spark: SparkSession, root: str) -> DataFrame:
+    return audit_ops.first_order_gap_check(_t(spark, root, "order_headers"))
+
+
+def duplicate_product_names(spark: SparkSession, root: str) -> DataFrame:
+    return audit_ops.duplicate_product_names(_t(spark, root, "products"))
