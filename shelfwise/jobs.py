@@ -11,6 +11,7 @@ them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import audit as audit_ops
 from shelfwise.operators import gold as gold_ops
@@ -19,7 +20,7 @@ from shelfwise.operators import quality as quality_ops
 from shelfwise.operators import rates as rate_ops
 from shelfwise.operators import reports as report_ops
 from shelfwise.operators.dimensions import canonical_products as _canonical_products
-from shelfwise.schemas import SOURCE_TABLES
+from shelfwise.schemas import SILVER_SCHEMAS, SOURCE_TABLES
 from shelfwise.session import new_work_dir
 from shelfwise.sources.silver import write_and_read, write_silver
 from shelfwise.sources.tables import read_table
@@ -227,3 +228,19 @@ def first_order_gap_check(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_product_names(spark: SparkSession, root: str) -> DataFrame:
     return audit_ops.duplicate_product_names(_t(spark, root, "products"))
+
+
+# -- Silver layout -------------------------------------------------------------
+
+
+SILVER_PARTITIONED_WRITE_SQL = (
+    "SELECT order_dow, CAST(count(*) AS BIGINT) AS rows FROM order_headers GROUP BY order_dow"
+)
+
+
+def silver_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+    """order_headers stored partitioned by day of week, read back per partition."""
+    path = f"{new_work_dir(spark, 'silver')}/order_headers_by_dow"
+    write_silver(_t(spark, root, "order_headers"), path, partition_by=("order_dow",))
+    stored = spark.read.schema(SILVER_SCHEMAS["order_headers"]).parquet(path)
+    return stored.groupBy("order_dow").agg(F.count(F.lit(1)).alias("rows"))

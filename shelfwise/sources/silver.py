@@ -34,3 +34,11 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] | None
     """
     write_silver(df, path, partition_by)
     return read_silver(df.sparkSession, path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
