@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import audit as audit_ops
+from shelfwise.operators import baskets as basket_ops
+from shelfwise.operators import graph as graph_ops
 from shelfwise.operators import gold as gold_ops
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import quality as quality_ops
@@ -244,3 +246,34 @@ def silver_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     write_silver(_t(spark, root, "order_headers"), path, partition_by=("order_dow",))
     stored = spark.read.schema(SILVER_SCHEMAS["order_headers"]).parquet(path)
     return stored.groupBy("order_dow").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# -- Baskets and the co-purchase graph -----------------------------------------
+
+
+def product_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return basket_ops.product_pair_cooccurrence(_t(spark, root, "order_products"))
+
+
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    return basket_ops.association_rules(_t(spark, root, "order_products"))
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return basket_ops.frequent_itemsets(_t(spark, root, "order_products"))
+
+
+def product_similarity_top_k(spark: SparkSession, root: str) -> DataFrame:
+    return basket_ops.product_similarity_top_k(_t(spark, root, "order_products"))
+
+
+def department_pair_lift(spark: SparkSession, root: str) -> DataFrame:
+    return basket_ops.department_pair_lift(_t(spark, root, "order_products"), _t(spark, root, "products"))
+
+
+def copurchase_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graph_ops.copurchase_pagerank(_t(spark, root, "order_products"))
+
+
+def product_communities(spark: SparkSession, root: str) -> DataFrame:
+    return graph_ops.product_communities(_t(spark, root, "order_products"))
