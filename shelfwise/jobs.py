@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from shelfwise.operators import audit as audit_ops
 from shelfwise.operators import baskets as basket_ops
 from shelfwise.operators import graph as graph_ops
+from shelfwise.operators import models as model_ops
 from shelfwise.operators import gold as gold_ops
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import quality as quality_ops
 from shelfwise.operators import rates as rate_ops
+from shelfwise.operators import replenishment as replenishment_ops
 from shelfwise.operators import reports as report_ops
+from shelfwise.operators import sketches as sketch_ops
 from shelfwise.operators.dimensions import canonical_products as _canonical_products
 from shelfwise.schemas import SILVER_SCHEMAS, SOURCE_TABLES
 from shelfwise.session import new_work_dir
@@ -277,3 +280,71 @@ def copurchase_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def product_communities(spark: SparkSession, root: str) -> DataFrame:
     return graph_ops.product_communities(_t(spark, root, "order_products"))
+
+
+# -- Sketches, samples and models ------------------------------------------------
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    return sketch_ops.approx_distinct_buyers_per_product(
+        _t(spark, root, "order_products"), _t(spark, root, "order_headers")
+    )
+
+
+def approx_distinct_users_per_department(spark: SparkSession, root: str) -> DataFrame:
+    return sketch_ops.approx_distinct_users_per_department(
+        _t(spark, root, "order_products"), _t(spark, root, "order_headers"), _t(spark, root, "products")
+    )
+
+
+def approx_basket_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketch_ops.approx_basket_size_quantiles(_t(spark, root, "order_products"))
+
+
+def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    return sketch_ops.heavy_hitter_products(_t(spark, root, "order_products"))
+
+
+def sampled_department_reorder_rate(spark: SparkSession, root: str) -> DataFrame:
+    return sketch_ops.sampled_department_reorder_rate(
+        _t(spark, root, "order_products"), _t(spark, root, "products")
+    )
+
+
+def reorder_point(spark: SparkSession, root: str) -> DataFrame:
+    return replenishment_ops.reorder_point(
+        _t(spark, root, "order_products"), _t(spark, root, "order_headers"), _t(spark, root, "products")
+    )
+
+
+def reorder_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, store and apply the reorder model; the scores are stored too."""
+    folder = new_work_dir(spark, "models")
+    scores = model_ops.reorder_probability_model(
+        _t(spark, root, "order_headers"),
+        _t(spark, root, "order_products"),
+        _t(spark, root, "order_products_train"),
+        f"{folder}/reorder_model",
+    )
+    return write_and_read(scores, f"{folder}/reorder_probabilities")
+
+
+def next_basket_prediction(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_work_dir(spark, "models")
+    predicted = model_ops.next_basket_prediction(
+        _t(spark, root, "order_headers"),
+        _t(spark, root, "order_products"),
+        _t(spark, root, "order_products_train"),
+        f"{folder}/next_basket_model",
+    )
+    return write_and_read(predicted, f"{folder}/next_basket")
+
+
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    return model_ops.user_segments(
+        _t(spark, root, "order_headers"), _t(spark, root, "order_products"), _t(spark, root, "products")
+    )
+
+
+def product_embedding(spark: SparkSession, root: str) -> DataFrame:
+    return model_ops.product_embedding(_t(spark, root, "order_products"))
