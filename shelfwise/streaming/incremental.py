@@ -21,17 +21,27 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.status import DEFAULT_CRITICAL, DEFAULT_NORMAL, inventory_status, zero_fill
 from shelfwise.operators.common import unique_orders
 from shelfwise.operators.gold import product_info
+from shelfwise.session import checkpoint_dir
 from shelfwise.sources.silver import write_silver
 
 
-def _start(result: DataFrame, mode: str, checkpoint: str, publish, available_now: bool) -> StreamingQuery:
+def _trigger(writer, available_now: bool, processing_time: str | None):
+    """Run what is available and stop, or keep running on an interval."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer.trigger(availableNow=True) if available_now else writer
+
+
+def _start(
+    result: DataFrame, mode: str, checkpoint: str, publish, available_now: bool,
+    processing_time: str | None = None,
+) -> StreamingQuery:
     writer = (
         result.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def start_gold_refresh(
@@ -43,6 +53,7 @@ def start_gold_refresh(
     critical: int = DEFAULT_CRITICAL,
     normal: int = DEFAULT_NORMAL,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep Gold current as lines arrive.
 
@@ -68,11 +79,12 @@ def start_gold_refresh(
         )
         write_silver(gold, gold_path)
 
-    return _start(totals, "complete", checkpoint, publish, available_now)
+    return _start(totals, "complete", checkpoint, publish, available_now, processing_time)
 
 
 def start_line_dedup(
-    lines: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Emit each distinct line once, appended to a Parquet sink.
 
@@ -86,8 +98,7 @@ def start_line_dedup(
         .option("path", sink_path)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def quality_counters(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -106,23 +117,23 @@ def quality_counters(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def start_quality_monitor(
-    lines: DataFrame, products: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, products: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Running counters, replaced at ``sink_path`` after every batch."""
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         write_silver(batch.coalesce(1), sink_path)
 
-    return _start(quality_counters(lines, products), "complete", checkpoint, publish, available_now)
+    return _start(
+        quality_counters(lines, products), "complete", checkpoint, publish, available_now, processing_time
+    )
 
 
-def hourly_demand(lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+def hourly_demand(lines: DataFrame, order_headers: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Lines and reorders per (day of week, hour) of their order; unmatched apart."""
-    orders = (
-        unique_orders(order_headers)
-        .select("order_id", "order_dow", "order_hour_of_day")
-        .withColumn("matched", F.lit(True))
-    )
+    orders = order_headers if deduplicated else unique_orders(order_headers)
+    orders = orders.select("order_id", "order_dow", "order_hour_of_day").withColumn("matched", F.lit(True))
     joined = lines.join(orders, "order_id", "left")
     matched = F.coalesce(F.col("matched"), F.lit(False))
     return joined.groupBy(
@@ -138,10 +149,21 @@ def start_hourly_demand(
     sink_path: str,
     checkpoint: str,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Live demand by day and hour, replaced at ``sink_path`` after every batch."""
+    """Live demand by day and hour, replaced at ``sink_path`` after every batch.
+
+    The static headers are reduced to one row per order once, and that copy
+    is checkpointed to the shared folder, so micro-batches join against the
+    stored copy instead of deduplicating every header again.
+    """
+    checkpoint_dir(lines.sparkSession)
+    orders = unique_orders(order_headers).select("order_id", "order_dow", "order_hour_of_day").checkpoint()
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         write_silver(batch, sink_path)
 
-    return _start(hourly_demand(lines, order_headers), "complete", checkpoint, publish, available_now)
+    return _start(
+        hourly_demand(lines, orders, deduplicated=True), "complete", checkpoint, publish,
+        available_now, processing_time,
+    )
