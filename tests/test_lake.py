@@ -183,3 +183,16 @@ def test_streaming_gold_survives_restart(spark, scratch_dir):
     final = {r.product_id: (r.total_units_sold, r.total_times_reordered, r.department)
              for r in read_silver(spark, out).collect()}
     assert final == {1: (3, 2, "dairy"), 2: (1, 0, None)}
+
+
+def test_part_row_counts(spark, scratch_dir):
+    lines = spark.range(25).select(
+        F.col("id").alias("order_id"), F.lit(1).cast("bigint").alias("product_id"),
+        F.lit(1).alias("add_to_cart_order"), F.lit(0).alias("reordered"),
+    ).coalesce(1)
+    bronze.write_run(lines, scratch_dir, "order_products", "20260401", chunk_size=10)
+    cols = SILVER_SCHEMAS["order_products"].fieldNames()
+    counts = bronze.part_row_counts(spark, scratch_dir, "order_products", "20260401", cols).collect()
+    assert sorted(r.rows for r in counts) == [5, 10, 10]
+    assert all(r.part.endswith(".csv") for r in counts)
+    assert bronze.part_row_counts(spark, scratch_dir, "order_products", "20990101", cols).count() == 0
