@@ -77,6 +77,10 @@ def gold_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def aisle_restock_pressure(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.aisle_restock_pressure(_t(spark, root, "order_products"), _t(spark, root, "products"))
+
+
 def canonical_products(spark: SparkSession, root: str) -> DataFrame:
     """Clean product dimension, stored as a Silver table."""
     dim = _canonical_products(_t(spark, root, "products"), _t(spark, root, "departments"))

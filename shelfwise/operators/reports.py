@@ -20,6 +20,7 @@ from shelfwise.functions.status import (
     ratio,
     zero_fill,
 )
+from shelfwise.operators.dimensions import product_rows
 from shelfwise.operators.gold import product_sales
 
 DEFAULT_SWEEP: tuple[tuple[int, int], ...] = ((5000, 1000), (1000, 200), (200, 50))
@@ -185,3 +186,52 @@ SELECT CAST(c AS BIGINT) AS critical_threshold, CAST(n AS BIGINT) AS normal_thre
        CAST(count(*) AS BIGINT) AS products
 FROM per, pairs GROUP BY 1, 2, 3
 """
+
+
+def aisle_restock_pressure(
+    order_lines: DataFrame, products: DataFrame, critical: int = 5000, normal: int = 1000
+) -> DataFrame:
+    """Restock pressure per aisle: product counts by status, totals and a rank.
+
+    Each distinct product id counts once, in the aisle of its representative
+    row (NULL aisle is one group); its status follows Gold's rules on its
+    reorder total. Aisles rank by critical products, then reorders, with
+    ties sharing a rank.
+    """
+    sales = product_sales(order_lines)
+    per_product = product_rows(products).select("product_id", "aisle_id").join(sales, "product_id", "left")
+    status = inventory_status(F.col("reorders"), critical, normal)
+    per_aisle = per_product.groupBy("aisle_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(status == CRITICAL).alias("critical"),
+        F.count_if(status == NORMAL).alias("normal"),
+        F.count_if(status == SUFFICIENT).alias("sufficient"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.sum("reorders"), F.lit(0)).cast("bigint").alias("times_reordered"),
+    )
+    ranking = Window.orderBy(F.col("critical").desc(), F.col("times_reordered").desc())
+    return per_aisle.withColumn("priority_rank", F.rank().over(ranking).cast("int"))
+
+
+def aisle_restock_pressure_sql(critical: int = 5000, normal: int = 1000) -> str:
+    return f"""
+WITH pr AS (SELECT product_id, aisle_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY product_name NULLS LAST,
+             aisle_id NULLS LAST, department_id NULLS LAST) AS rn FROM products) WHERE rn = 1),
+s AS (SELECT product_id, count(order_id) AS units, sum(reordered) AS reorders FROM order_products GROUP BY 1),
+p AS (SELECT pr.aisle_id, s.units, s.reorders,
+             CASE WHEN s.reorders > {critical} THEN 'Critical Restock'
+                  WHEN s.reorders > {normal} THEN 'Normal Restock' ELSE 'Stock Sufficient' END AS st
+      FROM pr LEFT JOIN s ON pr.product_id = s.product_id),
+a AS (SELECT aisle_id, CAST(count(*) AS BIGINT) AS products,
+             CAST(count(*) FILTER (WHERE st = 'Critical Restock') AS BIGINT) AS critical,
+             CAST(count(*) FILTER (WHERE st = 'Normal Restock') AS BIGINT) AS normal,
+             CAST(count(*) FILTER (WHERE st = 'Stock Sufficient') AS BIGINT) AS sufficient,
+             CAST(coalesce(sum(units), 0) AS BIGINT) AS units_sold,
+             CAST(coalesce(sum(reorders), 0) AS BIGINT) AS times_reordered
+      FROM p GROUP BY aisle_id)
+SELECT *, CAST(rank() OVER (ORDER BY critical DESC, times_reordered DESC) AS INTEGER) AS priority_rank FROM a
+"""
+
+
+AISLE_RESTOCK_PRESSURE_SQL = aisle_restock_pressure_sql()

@@ -111,6 +111,7 @@ def test_quality_report_matches_sql(spark, sf01, duck01):
         ("high_risk_products", report_ops.high_risk_products_sql(GOLD)),
         ("department_priority", report_ops.department_priority_sql(GOLD)),
         ("gold_threshold_sweep", report_ops.GOLD_THRESHOLD_SWEEP_SQL),
+        ("aisle_restock_pressure", report_ops.AISLE_RESTOCK_PRESSURE_SQL),
     ],
 )
 def test_reports_match_sql(spark, sf01, duck01, name, sql):
