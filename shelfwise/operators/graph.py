@@ -37,7 +37,7 @@ def copurchase_pagerank(
     order_lines: DataFrame,
     min_orders: int = 1,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_rounds: int = 500,
 ) -> DataFrame:
     """Weighted PageRank of the co-purchase graph by power iteration.
