@@ -1,10 +1,10 @@
 """The co-purchase graph: PageRank centrality and connected components.
 
-Both are iterative DataFrame plans. The edge table is checkpointed once to
-the shared checkpoint folder; the per-node state (ranks or labels, one row
-per product) is checkpointed every round, which cuts the lineage and lets
-a lost executor be recovered from storage instead of replaying every
-earlier round. Node state joins the edge table by its source node; when the
+Both are iterative DataFrame plans. The edge table is written once as a
+table in the shared checkpoint folder; the per-node state (ranks or
+labels, one row per product) is written there every round, which cuts the
+lineage and lets a lost executor be recovered from storage instead of
+replaying every earlier round. Node state joins the edge table by its source node; when the
 state is small, adaptive execution broadcasts it from runtime statistics.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.baskets import basket_items, item_orders, pair_orders
-from shelfwise.session import checkpoint_dir
+from shelfwise.session import new_work_dir, remove_own_dir
 
 
 def copurchase_edges(order_lines: DataFrame, min_orders: int = 1) -> DataFrame:
@@ -33,6 +33,11 @@ def copurchase_edges(order_lines: DataFrame, min_orders: int = 1) -> DataFrame:
     )
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def copurchase_pagerank(
     order_lines: DataFrame,
     min_orders: int = 1,
@@ -44,41 +49,45 @@ def copurchase_pagerank(
 
     Stops when no rank moves by more than ``tolerance`` relative to its
     value between two rounds. Every node has an edge, so there are no
-    dangling nodes and the ranks keep summing to one.
+    dangling nodes and the ranks keep summing to one. Each round's ranks
+    are written, with their change, as a table in the shared checkpoint
+    folder (one job per round); the previous round's table is removed.
     """
     spark = order_lines.sparkSession
-    checkpoint_dir(spark)
+    work = new_work_dir(spark, "pagerank")
     edges = copurchase_edges(order_lines, min_orders)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    transitions = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
-        .checkpoint()
+    transitions = _stored(
+        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")),
+        f"{work}/transitions",
     )
     nodes = transitions.select(F.col("src").alias("product_id")).distinct()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = _stored(nodes.withColumn("rank", F.lit(1.0 / n)), f"{work}/round_0")
     teleport = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    for i in range(1, max_rounds + 1):
         contrib = (
-            transitions.join(ranks.withColumnRenamed("product_id", "src"), "src")
+            transitions.join(ranks.select(F.col("product_id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("product_id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        updated = contrib.select(
-            "product_id", (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("rank")
-        ).checkpoint()
-        change = (
-            updated.join(ranks.withColumnRenamed("rank", "_old"), "product_id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("d"))
-            .first()["d"]
+        new_rank = F.lit(teleport) + F.lit(damping) * F.col("_in")
+        updated = _stored(
+            contrib.join(ranks.select("product_id", F.col("rank").alias("_old")), "product_id").select(
+                "product_id",
+                new_rank.alias("rank"),
+                (F.abs(new_rank - F.col("_old")) / new_rank).alias("_change"),
+            ),
+            f"{work}/round_{i}",
         )
+        remove_own_dir(spark, f"{work}/round_{i - 1}")
         ranks = updated
+        change = ranks.agg(F.max("_change").alias("d")).first()["d"]
         if change is not None and change <= tolerance:
             break
-    return ranks
+    return ranks.select("product_id", "rank")
 
 
 def product_communities(order_lines: DataFrame, min_orders: int = 20, max_rounds: int = 1000) -> DataFrame:
@@ -87,34 +96,38 @@ def product_communities(order_lines: DataFrame, min_orders: int = 20, max_rounds
     Min-label propagation: every node starts labelled with its own id and
     takes the smallest label among itself and its neighbours until no label
     changes, so each component ends labelled with its smallest product id.
-    Rounds are bounded by the graph's diameter.
+    Rounds are bounded by the graph's diameter; each round's labels are a
+    table in the shared checkpoint folder.
     """
     spark = order_lines.sparkSession
-    checkpoint_dir(spark)
-    edges = copurchase_edges(order_lines, min_orders).select("src", "dst").checkpoint()
-    labels = edges.select(F.col("src").alias("product_id")).distinct().withColumn(
-        "component_id", F.col("product_id")
-    ).checkpoint()
-    for _ in range(max_rounds):
+    work = new_work_dir(spark, "components")
+    edges = _stored(copurchase_edges(order_lines, min_orders).select("src", "dst"), f"{work}/edges")
+    labels = _stored(
+        edges.select(F.col("src").alias("product_id")).distinct().withColumn("component_id", F.col("product_id")),
+        f"{work}/round_0",
+    )
+    for i in range(1, max_rounds + 1):
         offered = (
-            edges.join(labels.withColumnRenamed("product_id", "src"), "src")
+            edges.join(labels.select(F.col("product_id").alias("src"), "component_id"), "src")
             .groupBy(F.col("dst").alias("product_id"))
             .agg(F.min("component_id").alias("_offer"))
         )
-        updated = (
-            labels.join(offered, "product_id", "left")
+        updated = _stored(
+            labels.select("product_id", "component_id")
+            .join(offered, "product_id", "left")
             .select(
                 "product_id",
                 F.least(F.col("component_id"), F.coalesce(F.col("_offer"), F.col("component_id"))).alias(
                     "component_id"
                 ),
-                (F.col("_offer") < F.col("component_id")).alias("_moved"),
-            )
-            .checkpoint()
+                F.coalesce(F.col("_offer") < F.col("component_id"), F.lit(False)).alias("_moved"),
+            ),
+            f"{work}/round_{i}",
         )
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
+        remove_own_dir(spark, f"{work}/round_{i - 1}")
+        labels = updated
+        if labels.where(F.col("_moved")).limit(1).count() == 0:
             break
+    labels = labels.select("product_id", "component_id")
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select("product_id", "component_id", "component_size")

@@ -59,3 +59,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (never an input)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
