@@ -110,17 +110,28 @@ def frequent_itemsets(
     """Every product set in at least ``min_support`` of the baskets, any size.
 
     Spark ML's parallel FP-growth mines the sets from one item array per
-    basket. It runs at a hair below the threshold and the exact
-    ``orders / N >= min_support`` test is applied afterwards, so rounding
-    in its minimum count can never drop a qualifying set.
+    basket. Each basket first keeps only its frequent single products (no
+    larger set can contain any other), so an array never holds more than the
+    number of frequent products, at most the mean basket size divided by
+    ``min_support``. FP-growth runs at a hair below the threshold rescaled to
+    the baskets it is given, and the exact ``orders / N >= min_support`` test
+    over all N baskets is applied afterwards.
     """
+    n = basket_count(order_lines)
+    items = basket_items(order_lines)
+    frequent = item_orders(items).where(_support("orders", n) >= min_support)
     baskets = (
-        order_lines.where(F.col("order_id").isNotNull())
+        items.join(frequent.select("product_id"), "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_set("product_id").alias("items"))
     )
-    n = basket_count(order_lines)
-    fp = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0)
+    given = baskets.count()
+    if given == 0:
+        return baskets.sparkSession.createDataFrame(
+            [], "items array<bigint>, size int, orders bigint, support double"
+        )
+    scaled = min(1.0, min_support * n / given * (1 - 1e-9))
+    fp = FPGrowth(itemsCol="items", minSupport=scaled, minConfidence=1.0)
     if partitions:
         fp = fp.setNumPartitions(partitions)
     found = fp.fit(baskets).freqItemsets
