@@ -48,16 +48,15 @@ def canonical_products(products: DataFrame, departments: DataFrame) -> DataFrame
     """Clean product dimension: one row per product id, with its department name.
 
     ``versions`` counts the distinct rows a product has in the staged table
-    (1 when clean). The table is hash-partitioned by product_id once, so
-    the distinct-row and per-product aggregations share that shuffle.
+    (1 when clean). Both aggregations combine map-side before they shuffle,
+    so a product id with very many copied rows collapses inside each task.
     """
-    by_product = products.repartition("product_id")
     versions = (
-        by_product.dropDuplicates()
+        products.dropDuplicates()
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("versions"))
     )
-    rows = product_rows(by_product)
+    rows = product_rows(products)
     names = department_names(departments)
     return (
         rows.join(versions, "product_id")
