@@ -196,3 +196,17 @@ def test_part_row_counts(spark, scratch_dir):
     assert sorted(r.rows for r in counts) == [5, 10, 10]
     assert all(r.part.endswith(".csv") for r in counts)
     assert bronze.part_row_counts(spark, scratch_dir, "order_products", "20990101", cols).count() == 0
+
+
+def test_empty_run_gives_empty_silver_table(spark, scratch_dir):
+    empty = spark.createDataFrame([], SILVER_SCHEMAS["order_products"])
+    bronze.write_run(empty, f"{scratch_dir}/bronze", "order_products", "20260401", 10)
+    result = medallion.bronze_to_silver(
+        spark, f"{scratch_dir}/bronze", f"{scratch_dir}/silver", ["order_products"], runs="latest"
+    )
+    assert [tuple(r) for r in result.report.collect()] == [("order_products", 0)]
+    silver = read_silver(spark, f"{scratch_dir}/silver/order_products")
+    assert silver.schema == SILVER_SCHEMAS["order_products"]
+    # a rerun of the same step gives the same Silver
+    medallion.bronze_to_silver(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/silver", ["order_products"])
+    assert read_silver(spark, f"{scratch_dir}/silver/order_products").count() == 0
