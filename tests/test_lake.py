@@ -18,7 +18,7 @@ from shelfwise.sources import bronze
 from shelfwise.sources.csv import read_seed_csv
 from shelfwise.sources.silver import read_silver, write_silver
 from shelfwise.sources.staging import register_staging_views
-from shelfwise.streaming import incremental
+from shelfwise.streaming import bronze_ingest, incremental
 
 AWKWARD_NAMES = [
     (1, "Tea, green", 5, 1),
@@ -210,3 +210,49 @@ def test_empty_run_gives_empty_silver_table(spark, scratch_dir):
     # a rerun of the same step gives the same Silver
     medallion.bronze_to_silver(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/silver", ["order_products"])
     assert read_silver(spark, f"{scratch_dir}/silver/order_products").count() == 0
+
+
+def _landing_stream(spark, landing):
+    return (
+        spark.readStream.schema(SILVER_SCHEMAS["order_products"])
+        .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing)
+    )
+
+
+def test_line_dedup_and_counters_survive_restart(spark, scratch_dir):
+    schema = SILVER_SCHEMAS["order_products"]
+    products = spark.createDataFrame([(1, "p1", 1, 1)], SILVER_SCHEMAS["products"])
+    landing = f"{scratch_dir}/landing"
+    batches = [
+        [(1, 1, 1, 1), (1, 1, 1, 1), (None, 1, 2, None)],
+        [(1, 1, 1, 1), (2, 7, 1, 3), (None, 1, 2, None)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/chunk={i}")
+        incremental.start_line_dedup(
+            _landing_stream(spark, landing), f"{scratch_dir}/dedup", f"{scratch_dir}/dedup_ckpt"
+        ).awaitTermination()
+        incremental.start_quality_monitor(
+            _landing_stream(spark, landing), products, f"{scratch_dir}/monitor", f"{scratch_dir}/monitor_ckpt"
+        ).awaitTermination()
+    emitted = sorted(map(tuple, spark.read.schema(schema).parquet(f"{scratch_dir}/dedup").collect()), key=repr)
+    assert emitted == sorted([(1, 1, 1, 1), (None, 1, 2, None), (2, 7, 1, 3)], key=repr)
+    (counts,) = read_silver(spark, f"{scratch_dir}/monitor").collect()
+    assert tuple(counts) == (6, 2, 0, 2, 1, 1)
+
+
+def test_run_ingest_takes_each_new_complete_run_once(spark, scratch_dir):
+    schema = SILVER_SCHEMAS["order_products"]
+    root, silver, ckpt = f"{scratch_dir}/bronze", f"{scratch_dir}/silver", f"{scratch_dir}/ckpt"
+    runs = [("20260401", [(1, 1, 1, 1)]), ("20260401_120000", [(2, 2, 1, 0), (2, 2, 1, 0)]),
+            ("20260402", [(3, 3, 1, None)])]
+    for run_id, rows in runs:
+        bronze.write_run(spark.createDataFrame(rows, schema), root, "order_products", run_id, 10)
+        bronze_ingest.start_run_ingest(spark, root, "order_products", silver, ckpt).awaitTermination()
+        held = read_silver(spark, silver).collect()
+        assert {r.run_id for r in held} == {run_id} and len(held) == len(rows)
+    # a restart with nothing new leaves Silver as it is
+    bronze_ingest.start_run_ingest(spark, root, "order_products", silver, ckpt).awaitTermination()
+    assert [tuple(r) for r in read_silver(spark, silver).collect()] == [(3, 3, 1, None, "20260402")]
