@@ -10,6 +10,8 @@ from shelfwise.operators import gold as gold_ops
 from shelfwise.operators import quality as quality_ops
 from shelfwise.operators import reports as report_ops
 from shelfwise.schemas import SILVER_SCHEMAS
+from shelfwise.sources.silver import write_silver
+from shelfwise.sources.staging import publish_gold_model, register_staging_views
 from tests.conftest import assert_same_rows
 
 GOLD = gold_ops.GOLD_REORDER_STATUS_SQL
@@ -126,3 +128,12 @@ def test_high_risk_with_low_thresholds(spark, sf01, duck01):
     df = report_ops.high_risk_products(gold, n=7)
     assert df.count() == 7
     assert_same_rows(df, duck01, report_ops.high_risk_products_sql(gold_ops.gold_reorder_status_sql(100, 50), 7))
+
+
+def test_sql_model_over_staging_views_equals_dataframe_plan(spark, sf01, scratch_dir):
+    for table in ("order_products", "products", "departments"):
+        write_silver(spark.read.parquet(f"{sf01}/{table}.parquet"), f"{scratch_dir}/{table}")
+    register_staging_views(spark, scratch_dir, ("order_products", "products", "departments"))
+    by_sql = publish_gold_model(spark)
+    by_frames = jobs.gold_reorder_status(spark, sf01)
+    assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, by_frames.collect()), key=repr)
