@@ -15,7 +15,7 @@ from shelfwise.operators.typing import type_table
 from shelfwise.plans import medallion
 from shelfwise.schemas import SILVER_SCHEMAS, text_schema
 from shelfwise.sources import bronze
-from shelfwise.sources.csv import read_seed_csv
+from shelfwise.sources.csv import missing_to_null, read_seed_csv
 from shelfwise.sources.silver import read_silver, write_silver
 from shelfwise.sources.staging import register_staging_views
 from shelfwise.streaming import bronze_ingest, incremental
@@ -256,3 +256,16 @@ def test_run_ingest_takes_each_new_complete_run_once(spark, scratch_dir):
     # a restart with nothing new leaves Silver as it is
     bronze_ingest.start_run_ingest(spark, root, "order_products", silver, ckpt).awaitTermination()
     assert [tuple(r) for r in read_silver(spark, silver).collect()] == [(3, 3, 1, None, "20260402")]
+
+
+def test_run_stamp_and_path_run_id(spark):
+    row = spark.sql("SELECT TIMESTAMP'2026-04-01 12:00:00' AS ts").select(
+        bronze.run_stamp(F.col("ts")).alias("second"),
+        bronze.run_stamp(F.col("ts"), with_time=False).alias("day"),
+        bronze.run_id_of_path(F.lit("s3a://b/order_products/run_id=20260401_120000/part-0.csv")).alias("a"),
+        bronze.run_id_of_path(F.lit("/x/products/run_20260402/part_0000.csv")).alias("b"),
+    ).first()
+    assert tuple(row) == ("20260401_120000", "20260401", "20260401_120000", "20260402")
+    nums = spark.createDataFrame([(1.0, "nan"), (float("nan"), "x"), (None, "NaN")], "v double, t string")
+    assert [tuple(r) for r in missing_to_null(nums, ("nan", "NaN")).collect()] == [
+        (1.0, None), (None, "x"), (None, None)]
