@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.dimensions import product_rows
+from shelfwise.session import new_work_dir
 
 
 def basket_items(order_lines: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def frequent_itemsets(
     """Every product set in at least ``min_support`` of the baskets, any size.
 
     Spark ML's parallel FP-growth mines the sets from one item array per
-    basket. Each basket first keeps only its frequent single products (no
+    basket, stored once so that counting and mining read the same copy.
+    Each basket first keeps only its frequent single products (no
     larger set can contain any other), so an array never holds more than the
     number of frequent products, at most the mean basket size divided by
     ``min_support``. FP-growth runs at a hair below the threshold rescaled to
@@ -125,6 +127,9 @@ def frequent_itemsets(
         .groupBy("order_id")
         .agg(F.collect_set("product_id").alias("items"))
     )
+    stored = f"{new_work_dir(order_lines.sparkSession, 'itemsets')}/baskets"
+    baskets.write.mode("overwrite").parquet(stored)
+    baskets = order_lines.sparkSession.read.parquet(stored)
     given = baskets.count()
     if given == 0:
         return baskets.sparkSession.createDataFrame(
