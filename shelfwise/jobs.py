@@ -321,6 +321,12 @@ def reorder_point(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reorder_point_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return replenishment_ops.reorder_point_by_department(
+        _t(spark, root, "order_products"), _t(spark, root, "order_headers"), _t(spark, root, "products")
+    )
+
+
 def reorder_probability_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit, store and apply the reorder model; the scores are stored too."""
     folder = new_work_dir(spark, "models")

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.dimensions import product_rows
 from shelfwise.operators.orders import user_timeline_days
 
 DEFAULT_LEAD_TIME_DAYS = 2.0
@@ -64,3 +65,38 @@ def reorder_point(
             (F.col("avg_daily_demand") * F.lit(lead_time_days) + safety).alias("reorder_point"),
         )
     )
+
+
+def reorder_point_by_department(
+    order_lines: DataFrame,
+    order_headers: DataFrame,
+    products: DataFrame,
+    lead_time_days: float = DEFAULT_LEAD_TIME_DAYS,
+    service_z: float = DEFAULT_SERVICE_Z,
+) -> DataFrame:
+    """Reorder points rolled up to departments (NULL department one group).
+
+    A department's daily demand is the sum of its products' demand; its
+    deviation combines the products' deviations as independent series
+    (square root of the summed variances). Products take the department of
+    their representative row.
+    """
+    per_product = reorder_point(order_lines, order_headers, products, lead_time_days, service_z)
+    dims = product_rows(products).select("product_id", "department_id")
+    rolled = per_product.join(dims, "product_id", "left").groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("avg_daily_demand").alias("avg_daily_demand"),
+        F.sqrt(F.sum(F.col("demand_std") * F.col("demand_std"))).alias("demand_std"),
+    )
+    safety = F.lit(service_z) * F.col("demand_std") * F.lit(lead_time_days**0.5)
+    return rolled.select(
+        "department_id",
+        "products",
+        "units",
+        "avg_daily_demand",
+        "demand_std",
+        F.lit(lead_time_days).alias("lead_time_days"),
+        safety.alias("safety_stock"),
+        (F.col("avg_daily_demand") * F.lit(lead_time_days) + safety).alias("reorder_point"),
+    )

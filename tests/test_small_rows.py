@@ -12,7 +12,7 @@ import numpy as np
 
 from shelfwise.operators import baskets as basket_ops
 from shelfwise.operators import graph as graph_ops
-from shelfwise.operators.replenishment import reorder_point
+from shelfwise.operators.replenishment import reorder_point, reorder_point_by_department
 from shelfwise.schemas import SILVER_SCHEMAS
 
 BASKETS = {
@@ -92,3 +92,15 @@ def test_reorder_point_on_built_rows(spark):
     assert math.isclose(got[10].reorder_point, 1.5 * 4 + 2.0 * 0.5 * 2)
     assert got[20].units == 1 and math.isclose(got[20].avg_daily_demand, 0.5)
     assert got[30].units == 0 and got[30].reorder_point == 0.0
+
+
+def test_department_reorder_points_roll_up_products(spark, sf001):
+    tables = {t: spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("order_products", "order_headers", "products")}
+    per_product = reorder_point(tables["order_products"], tables["order_headers"], tables["products"]).collect()
+    rolled = reorder_point_by_department(
+        tables["order_products"], tables["order_headers"], tables["products"]).collect()
+    assert sum(r.products for r in rolled) == len(per_product)
+    assert sum(r.units for r in rolled) == sum(r.units for r in per_product)
+    assert math.isclose(sum(r.avg_daily_demand for r in rolled), sum(r.avg_daily_demand for r in per_product))
+    for r in rolled:
+        assert math.isclose(r.reorder_point, r.avg_daily_demand * r.lead_time_days + r.safety_stock)
