@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.baskets import basket_items, item_orders, pair_orders
-from shelfwise.session import new_work_dir, remove_own_dir
+from shelfwise.operators.components import connected_components
+from shelfwise.session import new_work_dir, remove_own_dir, store_table
 
 
 def copurchase_edges(order_lines: DataFrame, min_orders: int = 1) -> DataFrame:
@@ -33,11 +34,6 @@ def copurchase_edges(order_lines: DataFrame, min_orders: int = 1) -> DataFrame:
     )
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def copurchase_pagerank(
     order_lines: DataFrame,
     min_orders: int = 1,
@@ -57,7 +53,7 @@ def copurchase_pagerank(
     work = new_work_dir(spark, "pagerank")
     edges = copurchase_edges(order_lines, min_orders)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    transitions = _stored(
+    transitions = store_table(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")),
         f"{work}/transitions",
     )
@@ -65,7 +61,7 @@ def copurchase_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    ranks = _stored(nodes.withColumn("rank", F.lit(1.0 / n)), f"{work}/round_0")
+    ranks = store_table(nodes.withColumn("rank", F.lit(1.0 / n)), f"{work}/round_0")
     teleport = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
         contrib = (
@@ -74,7 +70,7 @@ def copurchase_pagerank(
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
         new_rank = F.lit(teleport) + F.lit(damping) * F.col("_in")
-        updated = _stored(
+        updated = store_table(
             contrib.join(ranks.select("product_id", F.col("rank").alias("_old")), "product_id").select(
                 "product_id",
                 new_rank.alias("rank"),
@@ -90,44 +86,12 @@ def copurchase_pagerank(
     return ranks.select("product_id", "rank")
 
 
-def product_communities(order_lines: DataFrame, min_orders: int = 20, max_rounds: int = 1000) -> DataFrame:
+def product_communities(order_lines: DataFrame, min_orders: int = 20) -> DataFrame:
     """Connected components of the strong co-purchase graph.
 
-    Min-label propagation: every node starts labelled with its own id and
-    takes the smallest label among itself and its neighbours until no label
-    changes, so each component ends labelled with its smallest product id.
-    Rounds are bounded by the graph's diameter; each round's labels are a
-    table in the shared checkpoint folder.
+    Each component is labelled with its smallest product id.
     """
-    spark = order_lines.sparkSession
-    work = new_work_dir(spark, "components")
-    edges = _stored(copurchase_edges(order_lines, min_orders).select("src", "dst"), f"{work}/edges")
-    labels = _stored(
-        edges.select(F.col("src").alias("product_id")).distinct().withColumn("component_id", F.col("product_id")),
-        f"{work}/round_0",
-    )
-    for i in range(1, max_rounds + 1):
-        offered = (
-            edges.join(labels.select(F.col("product_id").alias("src"), "component_id"), "src")
-            .groupBy(F.col("dst").alias("product_id"))
-            .agg(F.min("component_id").alias("_offer"))
-        )
-        updated = _stored(
-            labels.select("product_id", "component_id")
-            .join(offered, "product_id", "left")
-            .select(
-                "product_id",
-                F.least(F.col("component_id"), F.coalesce(F.col("_offer"), F.col("component_id"))).alias(
-                    "component_id"
-                ),
-                F.coalesce(F.col("_offer") < F.col("component_id"), F.lit(False)).alias("_moved"),
-            ),
-            f"{work}/round_{i}",
-        )
-        remove_own_dir(spark, f"{work}/round_{i - 1}")
-        labels = updated
-        if labels.where(F.col("_moved")).limit(1).count() == 0:
-            break
-    labels = labels.select("product_id", "component_id")
+    edges = copurchase_edges(order_lines, min_orders).where("src < dst").select("src", "dst")
+    labels = connected_components(edges).select(F.col("node").alias("product_id"), F.col("component").alias("component_id"))
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select("product_id", "component_id", "component_size")
