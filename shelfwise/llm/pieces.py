@@ -17,8 +17,9 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.chunks import document_chunks, unpack
+
 MARK = "▁"  # stands for the space before a word
-CHUNK_BYTES = 16 << 20
 FALLBACK_COST = 20.0
 
 # No piece mixes ASCII punctuation or controls with other characters, so a word
@@ -98,17 +99,6 @@ def _stretches(word: str) -> list[str]:
     return out
 
 
-def _pack(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packed).read_all()
-
-
 def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column`` and ``ids``, the piece ids of every text.
 
@@ -126,30 +116,11 @@ def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_i
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     kind = documents.schema[id_column].dataType.simpleString()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def chunk() -> pa.RecordBatch:
-            whole = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            return pa.RecordBatch.from_arrays(
-                [whole.column("id")[:1], pa.array([_pack(whole)], pa.binary())], names=["chunk", "packed"]
-            )
-
-        for batch in batches:
-            step = max(1, int(batch.num_rows * CHUNK_BYTES / max(1, batch.nbytes)))
-            for first in range(0, batch.num_rows, step):
-                held.append(batch.slice(first, step))
-                if sum(part.nbytes for part in held) >= CHUNK_BYTES // 2:
-                    yield chunk()
-                    held.clear()
-        if held:
-            yield chunk()
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, packed in zip(batch.column("chunk"), batch.column("packed")):
                 words: set[str] = set()
-                for text in _unpack(packed.as_py()).column("text"):
+                for text in unpack(packed.as_py()).column("text"):
                     words.update((text.as_py() or "").split(" "))
                 wanted = sorted({part for word in words for part in _stretches(word)} - {""})
                 yield pa.RecordBatch.from_arrays(
@@ -166,7 +137,7 @@ def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_i
         whole: dict[str, list[int]] = {}
         out_ids, out_pieces = [], []
         for packed in chunk.column("packed"):
-            for batch in _unpack(packed.as_py()).to_batches():
+            for batch in unpack(packed.as_py()).to_batches():
                 out_ids.append(batch.column("id"))
                 pieces = []
                 for text in batch.column("text").to_pylist():
@@ -179,9 +150,8 @@ def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_i
                 out_pieces.append(pa.array(pieces, pa.list_(pa.int32())))
         return pa.table({"id": pa.chunked_array(out_ids), "ids": pa.chunked_array(out_pieces)})
 
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks = rows.mapInArrow(pack, f"chunk {kind}, packed binary").repartition(partitions, "chunk")
+    chunks = document_chunks(documents, id_column, text_column)
     asked = chunks.mapInArrow(ask, f"chunk {kind}, word string").repartition(partitions, "word")
     # Reading the chunk here too lets both sides share one exchange.
     words = asked.groupBy("word").agg(F.max("chunk").alias("chunk")).where("chunk is not null")

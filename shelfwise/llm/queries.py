@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.backoff import backoff_scores
 from shelfwise.llm.contamination import contained_items
 from shelfwise.llm.exact import exact_groups
 from shelfwise.llm.jaccard import jaccard_groups
 from shelfwise.llm.language import identify_language, learn_profiles
+from shelfwise.llm.passages import drop_repeated_passages
 from shelfwise.llm.pieces import decode_pieces, encode_pieces
+from shelfwise.llm.quality import learn_quality, score_quality
+from shelfwise.llm.sharding import ordered_number, place_documents
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +66,37 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_groups(_table(spark, tables_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards along a curve over text length, language and source."""
+    dimensions = {
+        "n_chars": F.col("n_chars"),
+        "lang": ordered_number(F.col("lang")),
+        "source": ordered_number(F.col("source")),
+    }
+    return place_documents(_table(spark, tables_dir, "documents"), dimensions, shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the corpus's own word pairs predict every document."""
+    return backoff_scores(_table(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that stand earlier."""
+    return drop_repeated_passages(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score of every document, learned from two of three parts of the labels."""
+    documents = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").where(fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
+    model = learn_quality(documents.join(labels, "doc_id"))
+    return score_quality(documents, model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
