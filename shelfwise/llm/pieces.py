@@ -2,8 +2,8 @@
 
 The segmentation is a join. All different words of the documents are cut into
 substrings of bounded length, which meet the piece table; the pieces found are
-the edges of each word's lattice, and a fold over them keeps the cheapest path
-to every position. Documents then look up their words.
+the edges of each word's lattice. A fold over the places of many lattices at once
+keeps the cheapest path to each. Documents then look up their words.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,29 +66,62 @@ def word_pieces(words: DataFrame, costs: list[tuple[str, int, float]]) -> DataFr
     parts = starts.select("word", "start", F.explode(ends).alias("end")).withColumn(
         "piece", F.expr("substring(word, start + 1, end - start)")
     )
+    edge = F.struct(
+        "start",
+        "end",
+        F.coalesce("id", -1 - F.ascii("piece")).alias("id"),
+        F.coalesce("cost", F.lit(FALLBACK_COST)).alias("cost"),
+    )
     edges = parts.join(table, "piece", "left").where("id is not null or end = start + 1")
-    lattice = edges.groupBy("word").agg(
-        F.collect_list(
-            F.struct(
-                "start",
-                "end",
-                F.coalesce("id", -1 - F.ascii("piece")).alias("id"),
-                F.coalesce("cost", F.lit(FALLBACK_COST)).alias("cost"),
+    lattice = edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("edges")
+            fields = lists.flatten()
+            counts = pc.list_value_length(lists).to_numpy()
+            ids, sizes = cheapest_paths(counts, *(fields.field(i).to_numpy() for i in range(4)))
+            bounds = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))], names=["word", "ids"]
             )
-        ).alias("edges")
-    )
-    cheapest = """
-        aggregate(
-            sequence(1, length(word)),
-            array(named_struct('cost', 0D, 'ids', cast(array() as array<int>))),
-            (best, place) -> concat(best, array(array_min(transform(
-                filter(edges, edge -> edge.end = place),
-                edge -> named_struct(
-                    'cost', best[edge.start].cost + edge.cost,
-                    'ids', concat(best[edge.start].ids, array(edge.id))))))),
-            best -> element_at(best, -1).ids)
+
+    return lattice.mapInArrow(fold, "word string, ids array<int>")
+
+
+def cheapest_paths(
+    counts: np.ndarray, start: np.ndarray, end: np.ndarray, ids: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Viterbi over the lattices of many words at once, place by place.
+
+    ``counts`` are each word's edges. Returns the ids along all cheapest paths
+    and their number for each word.
     """
-    return lattice.select("word", F.expr(cheapest).alias("ids"))
+    n = len(counts)
+    if not n:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    word = np.repeat(np.arange(n), counts)
+    lengths = np.maximum.reduceat(end, np.cumsum(counts) - counts)
+    best = np.full((n, lengths.max() + 1), np.inf)
+    best[:, 0] = 0
+    edge_to = np.zeros(best.shape, dtype=np.int64)
+    order = np.argsort(end, kind="stable")
+    cuts = np.searchsorted(end[order], np.arange(1, best.shape[1] + 1))
+    for place in range(1, best.shape[1]):
+        edges = order[cuts[place - 1] : cuts[place]]
+        total = best[word[edges], start[edges]] + costs[edges]
+        ranked = np.lexsort((total, word[edges]))
+        owner = word[edges[ranked]]
+        chosen = ranked[np.r_[True, owner[1:] != owner[:-1]]]
+        best[word[edges[chosen]], place] = total[chosen]
+        edge_to[word[edges[chosen]], place] = edges[chosen]
+    at, paths = lengths.astype(np.int64), []
+    while at.any():
+        edges = np.where(at > 0, edge_to[np.arange(n), at], -1)
+        paths.append(edges)
+        at = np.where(at > 0, start[edges], 0)
+    paths = np.stack(paths[::-1], axis=1)
+    return ids[paths[paths >= 0]], (paths >= 0).sum(axis=1)
 
 
 def _stretches(word: str) -> list[str]:
@@ -99,6 +134,30 @@ def _stretches(word: str) -> list[str]:
     return out
 
 
+def take_runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of many stretches one after the other, and the stretches' bounds in them."""
+    bounds = np.r_[0, np.cumsum(end - start)]
+    return values[np.repeat(start - bounds[:-1], end - start) + np.arange(bounds[-1])], bounds
+
+
+def regroup(values: np.ndarray, bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same values with the bounds of groups of stretches."""
+    return values, bounds[groups]
+
+
+def _spell_out(ids: np.ndarray, sizes: np.ndarray, byte_ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids with the characters outside the vocabulary as bytes, and the words' bounds."""
+    strange = np.flatnonzero(ids < 0)
+    spelled = [[byte_ids[byte] for byte in chr(-1 - code).encode()] for code in ids[strange].tolist()]
+    counts = np.ones(len(ids), dtype=np.int64)
+    counts[strange] = [len(x) for x in spelled]
+    places = np.r_[0, np.cumsum(counts)]
+    out = np.repeat(ids, counts)
+    for place, own in zip(places[strange].tolist(), spelled):
+        out[place : place + len(own)] = own
+    return out, places[np.r_[0, np.cumsum(sizes)]]
+
+
 def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column`` and ``ids``, the piece ids of every text.
 
@@ -128,27 +187,36 @@ def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_i
                 )
 
     def assemble(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        def as_bytes(text: str) -> list[int]:
-            return [byte_ids[byte] for byte in text.encode()]
-
-        known = {"": as_bytes(MARK)}
-        for word, ids in zip(answers.column("word").to_pylist(), answers.column("ids").to_pylist()):
-            known[word] = [x for i in ids for x in ([i] if i >= 0 else as_bytes(chr(-1 - i)))]
-        whole: dict[str, list[int]] = {}
-        out_ids, out_pieces = [], []
-        for packed in chunk.column("packed"):
-            for batch in unpack(packed.as_py()).to_batches():
-                out_ids.append(batch.column("id"))
-                pieces = []
-                for text in batch.column("text").to_pylist():
-                    ids: list[int] = []
-                    for word in text.split(" ") if text else ():
-                        if word not in whole:
-                            whole[word] = [i for part in _stretches(word) for i in known[part]]
-                        ids += whole[word]
-                    pieces.append(None if text is None else pa.array(ids, pa.int32()))
-                out_pieces.append(pa.array(pieces, pa.list_(pa.int32())))
-        return pa.table({"id": pa.chunked_array(out_ids), "ids": pa.chunked_array(out_pieces)})
+        known = {word: i for i, word in enumerate(answers.column("word").to_pylist(), start=1)}
+        known[""] = 0
+        ids = pa.concat_arrays([pa.array([[-1 - ord(MARK)]], pa.list_(pa.int32())), *answers.column("ids").chunks])
+        pieces = _spell_out(ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()), byte_ids)
+        numbers: dict[str, int] = {}
+        parts: list[int] = []
+        ends = [0]
+        out = []
+        for batch in unpack(chunk.column("packed")[0].as_py()).to_batches(max_chunksize=512):
+            words, sizes = [], []
+            for text in batch.column("text").to_pylist():
+                own = text.split(" ") if text else []
+                for word in own:
+                    if word not in numbers:
+                        numbers[word] = len(numbers)
+                        parts += [known[part] for part in _stretches(word)]
+                        ends.append(len(parts))
+                words += map(numbers.__getitem__, own)
+                sizes.append(len(own))
+            used, place = np.unique(np.array(words, dtype=np.int64), return_inverse=True)
+            bounds = np.array(ends)
+            spelled = take_runs(np.array(parts, dtype=np.int64), bounds[used], bounds[used + 1])
+            spelled = regroup(*take_runs(pieces[0], pieces[1][spelled[0]], pieces[1][spelled[0] + 1]), spelled[1])
+            flat, limits = take_runs(spelled[0], spelled[1][place], spelled[1][place + 1])
+            flat, limits = regroup(flat, limits, np.r_[0, np.cumsum(sizes)])
+            lists = pa.ListArray.from_arrays(
+                pa.array(limits, pa.int32()), pa.array(flat, pa.int32()), mask=batch.column("text").is_null()
+            )
+            out.append(pa.RecordBatch.from_arrays([batch.column("id"), lists], names=["id", "ids"]))
+        return pa.Table.from_batches(out)
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = document_chunks(documents, id_column, text_column)
@@ -171,16 +239,24 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_column: str = "ids")
         bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace(MARK, " ").encode()
         for i in range(model.get_piece_size())
     ]
+    ends = np.r_[0, np.cumsum([len(x) for x in raw])]
+    letters = np.frombuffer(b"".join(raw), dtype=np.uint8)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [
-                None if not ids.is_valid else b"".join(map(raw.__getitem__, ids.values.to_pylist()))[1:].decode()
-                for ids in batch.column(ids_column)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"]
-            )
+        for whole in batches:
+            for first in range(0, whole.num_rows, 512):
+                batch = whole.slice(first, 512)
+                lists = batch.column(ids_column)
+                ids, sizes = lists.flatten().to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy()
+                data, bounds = take_runs(letters, ends[ids], ends[ids + 1])
+                bounds = bounds[np.r_[0, np.cumsum(sizes)]]
+                # The mark before the first word stands for no space.
+                data, bounds = take_runs(data, np.minimum(bounds[:-1] + 1, bounds[1:]), bounds[1:])
+                texts = pa.Array.from_buffers(
+                    pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+                )
+                texts = pc.if_else(lists.is_valid(), texts.cast(pa.large_string()).cast(pa.string()), None)
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "text"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode, f"{schema}, text string")
