@@ -16,6 +16,7 @@ from shelfwise.llm.passages import drop_repeated_passages
 from shelfwise.llm.pieces import decode_pieces, encode_pieces
 from shelfwise.llm.quality import learn_quality, score_quality
 from shelfwise.llm.sharding import ordered_number, place_documents
+from shelfwise.llm.suffixes import drop_repeated_bytes
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -100,3 +101,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_quality(documents, model).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that stand elsewhere too."""
+    return drop_repeated_bytes(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
