@@ -111,6 +111,19 @@ def repeated_windows(documents: DataFrame, window: int, id_column: str, text_col
     def compare(table: pa.Table) -> pa.Table:
         pieces = table.column("piece").to_pylist()
         docs, starts = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+        # All windows of equal pieces are repeats. One of the pieces is compared with the others.
+        numbers: dict[bytes, int] = {}
+        piece_of = np.array([numbers.setdefault(piece, len(numbers)) for piece in pieces])
+        copies = np.flatnonzero(np.bincount(piece_of)[piece_of] > 1)
+        equal = pa.table(
+            {
+                "doc_id": docs[copies],
+                "start": starts[copies],
+                "length": np.array([len(pieces[i]) - window + 1 for i in copies.tolist()], dtype=np.int64),
+            }
+        )
+        chosen = np.unique(piece_of, return_index=True)[1]
+        pieces, docs, starts = list(numbers), docs[chosen], starts[chosen]
         sizes = np.array([len(x) for x in pieces])
         ends = np.cumsum(sizes)
         shards, low = [], 0
@@ -136,7 +149,7 @@ def repeated_windows(documents: DataFrame, window: int, id_column: str, text_col
                     found |= common[at] == prints
         found = [(docs[again], places[again]) for again, docs, places, _ in shards]
         docs, places = (np.concatenate(x) for x in zip(*found))
-        return rp.spans_of(docs, places)
+        return pa.concat_tables([rp.spans_of(docs, places), equal])
 
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     anchors = rp.repeated_places(rows.mapInArrow(mark, rp.PACKED), first_stays=False)
