@@ -28,10 +28,12 @@ def unpack(packed: bytes) -> pa.Table:
     return pa.ipc.open_stream(packed).read_all()
 
 
-def document_chunks(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def document_chunks(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """``chunk``, the first id in it, and ``packed``, its documents.
 
-    A chunk holds about ``CHUNK_BYTES`` of text at most, or a single longer one.
+    A chunk holds about ``chunk_bytes`` of text at most, or a single longer one.
     The result is partitioned by chunk, so plans that use it twice share one
     exchange.
     """
@@ -46,10 +48,10 @@ def document_chunks(documents: DataFrame, id_column: str = "doc_id", text_column
             )
 
         for batch in batches:
-            step = max(1, int(batch.num_rows * CHUNK_BYTES / 2 / max(1, batch.nbytes)))
+            step = max(1, int(batch.num_rows * chunk_bytes / 2 / max(1, batch.nbytes)))
             for first in range(0, batch.num_rows, step):
                 part = batch.slice(first, step)
-                if held and sum(x.nbytes for x in held) + part.nbytes > CHUNK_BYTES:
+                if held and sum(x.nbytes for x in held) + part.nbytes > chunk_bytes:
                     yield chunk()
                     held.clear()
                 held.append(part)

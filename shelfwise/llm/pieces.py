@@ -23,6 +23,8 @@ from shelfwise.llm.chunks import document_chunks, unpack
 
 MARK = "▁"  # stands for the space before a word
 FALLBACK_COST = 20.0
+# Text in a chunk; a task holds the ids of all its words.
+CHUNK_BYTES = 4 << 20
 
 # No piece mixes ASCII punctuation or controls with other characters, so a word
 # can be cut between them. Longer stretches are cut too, to bound the lattice.
@@ -219,7 +221,7 @@ def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_i
         return pa.Table.from_batches(out)
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks = document_chunks(documents, id_column, text_column)
+    chunks = document_chunks(documents, id_column, text_column, CHUNK_BYTES)
     asked = chunks.mapInArrow(ask, f"chunk {kind}, word string").repartition(partitions, "word")
     # Reading the chunk here too lets both sides share one exchange.
     words = asked.groupBy("word").agg(F.max("chunk").alias("chunk")).where("chunk is not null")
