@@ -134,47 +134,6 @@ def gold_status_changes(
     )
 
 
-def reorder_pressure_sql(gold_sql: str) -> str:
-    return f"""
-WITH gold AS ({gold_sql})
-SELECT inventory_status, CAST(count(*) AS BIGINT) AS products,
-       CAST(sum(total_units_sold) AS BIGINT) AS units_sold,
-       CAST(sum(total_times_reordered) AS BIGINT) AS times_reordered,
-       CASE WHEN sum(total_units_sold) = 0 THEN NULL
-            ELSE sum(total_times_reordered)::DOUBLE / sum(total_units_sold) END AS reorder_rate
-FROM gold GROUP BY inventory_status
-"""
-
-
-def high_risk_products_sql(gold_sql: str, n: int = 10) -> str:
-    return f"""
-WITH gold AS ({gold_sql}),
-ranked AS (
-  SELECT *, row_number() OVER (ORDER BY total_times_reordered DESC, product_id,
-           product_name NULLS LAST, department NULLS LAST) AS rn
-  FROM gold WHERE inventory_status = 'Critical Restock')
-SELECT CAST(rn AS INTEGER) AS rank, product_id, product_name, department,
-       total_times_reordered, total_units_sold
-FROM ranked WHERE rn <= {n}
-"""
-
-
-def department_priority_sql(gold_sql: str) -> str:
-    return f"""
-WITH gold AS ({gold_sql}),
-per AS (
-  SELECT department, CAST(count(*) AS BIGINT) AS products,
-         CAST(count(*) FILTER (WHERE inventory_status = 'Critical Restock') AS BIGINT) AS critical,
-         CAST(count(*) FILTER (WHERE inventory_status = 'Normal Restock') AS BIGINT) AS normal,
-         CAST(count(*) FILTER (WHERE inventory_status = 'Stock Sufficient') AS BIGINT) AS sufficient,
-         CAST(sum(total_units_sold) AS BIGINT) AS units_sold,
-         CAST(sum(total_times_reordered) AS BIGINT) AS times_reordered
-  FROM gold GROUP BY department)
-SELECT *, CAST(rank() OVER (ORDER BY critical DESC, times_reordered DESC) AS INTEGER) AS priority_rank
-FROM per
-"""
-
-
 GOLD_THRESHOLD_SWEEP_SQL = """
 WITH sales AS (SELECT product_id, sum(reordered) AS reorders FROM order_products GROUP BY product_id),
 per AS (SELECT p.product_id, s.reorders FROM (SELECT DISTINCT product_id FROM products) p

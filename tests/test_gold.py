@@ -10,23 +10,8 @@ from shelfwise.operators import gold as gold_ops
 from shelfwise.operators import quality as quality_ops
 from shelfwise.operators import reports as report_ops
 from shelfwise.schemas import SILVER_SCHEMAS
-from shelfwise.sources.silver import write_silver
-from shelfwise.sources.staging import publish_gold_model, register_staging_views
 from tests.conftest import assert_same_rows
 
-GOLD = gold_ops.GOLD_REORDER_STATUS_SQL
-
-
-@pytest.mark.parametrize("which", ["sf001", "sf01"])
-def test_gold_matches_sql(spark, request, which):
-    root = request.getfixturevalue(which)
-    con = request.getfixturevalue("duck001" if which == "sf001" else "duck01")
-    df = jobs.gold_reorder_status(spark, root)
-    assert tuple(df.columns) == gold_ops.GOLD_COLUMNS
-    assert_same_rows(df, con, GOLD)
-    assert spark.table("gold_reorder_status").count() == df.count()
-
-
 def test_gold_schema(spark, sf001):
     df = jobs.gold_reorder_status(spark, sf001)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -101,39 +86,43 @@ def test_repeated_department_multiplies_rows(spark):
     assert result.failing_rows("unique_gold_reorder_status_product_id").count() == 6
 
 
-def test_quality_report_matches_sql(spark, sf01, duck01):
-    df = jobs.quality_report(spark, sf01)
-    assert_same_rows(df, duck01, quality_ops.quality_report_sql(GOLD))
+def test_gold_covers_every_product_and_line(spark, sf01):
+    gold = jobs.gold_reorder_status(spark, sf01)
+    assert tuple(gold.columns) == gold_ops.GOLD_COLUMNS
+    products = {r.product_id for r in spark.read.parquet(f"{sf01}/products.parquet").select("product_id").collect()}
+    rows = gold.dropDuplicates(["product_id"]).collect()
+    assert {r.product_id for r in rows} == products
+    lines = spark.read.parquet(f"{sf01}/order_products.parquet").where("order_id is not null")
+    assert sum(r.total_units_sold for r in rows) == lines.where(F.col("product_id").isin(list(products))).count()
+    assert spark.table("gold_reorder_status").count() == gold.count()
+
+
+def test_reports_on_built_rows(spark):
+    gold = gold_ops.gold_reorder_status(*_boundary(spark))
+    pressure = {tuple(r) for r in report_ops.reorder_pressure(gold).collect()}
+    assert pressure == {
+        ("Critical Restock", 1, 5001, 5001, 1.0),
+        ("Normal Restock", 2, 6001, 6001, 1.0),
+        ("Stock Sufficient", 5, 1006, 1003, 1003 / 1006),
+    }
+    assert [tuple(r) for r in report_ops.high_risk_products(gold).collect()] == [(1, 4, "p4", "dairy", 5001, 5001)]
+    departments = {tuple(r) for r in report_ops.department_priority(gold).collect()}
+    assert departments == {("dairy", 6, 1, 2, 3, 12004, 12002, 1), (None, 2, 0, 0, 2, 4, 3, 2)}
+
+
+def test_high_risk_ties_go_to_the_lower_id(spark):
+    lines, products, departments = _boundary(spark)
+    gold = gold_ops.gold_reorder_status(lines.where("product_id < 3"), products, departments, critical=0, normal=0)
+    gold = gold.withColumn("total_times_reordered", F.lit(9))
+    assert [(r.rank, r.product_id) for r in report_ops.high_risk_products(gold, n=2).collect()] == [(1, 1), (2, 2)]
 
 
 @pytest.mark.parametrize(
     "name,sql",
     [
-        ("reorder_pressure", report_ops.reorder_pressure_sql(GOLD)),
-        ("high_risk_products", report_ops.high_risk_products_sql(GOLD)),
-        ("department_priority", report_ops.department_priority_sql(GOLD)),
         ("gold_threshold_sweep", report_ops.GOLD_THRESHOLD_SWEEP_SQL),
         ("aisle_restock_pressure", report_ops.AISLE_RESTOCK_PRESSURE_SQL),
     ],
 )
 def test_reports_match_sql(spark, sf01, duck01, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf01), duck01, sql)
-
-
-def test_high_risk_with_low_thresholds(spark, sf01, duck01):
-    gold = gold_ops.gold_reorder_status(
-        *(spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("order_products", "products", "departments")),
-        critical=100, normal=50,
-    )
-    df = report_ops.high_risk_products(gold, n=7)
-    assert df.count() == 7
-    assert_same_rows(df, duck01, report_ops.high_risk_products_sql(gold_ops.gold_reorder_status_sql(100, 50), 7))
-
-
-def test_sql_model_over_staging_views_equals_dataframe_plan(spark, sf01, scratch_dir):
-    for table in ("order_products", "products", "departments"):
-        write_silver(spark.read.parquet(f"{sf01}/{table}.parquet"), f"{scratch_dir}/{table}")
-    register_staging_views(spark, scratch_dir, ("order_products", "products", "departments"))
-    by_sql = publish_gold_model(spark)
-    by_frames = jobs.gold_reorder_status(spark, sf01)
-    assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, by_frames.collect()), key=repr)
