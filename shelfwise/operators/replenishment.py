@@ -1,12 +1,16 @@
 """Reorder points from demand on the customers' own day axes.
 
-The order history has no calendar dates, only each customer's day gaps.
-Every order is placed on its customer's day axis (day 0 is the first
-order); demand on day d is the number of lines of a product bought on day d
-of any customer's axis. Over the days 0..D of the longest axis:
+The order history has no calendar dates, only each customer's day gaps. Demand
+is therefore measured customer by customer. A customer who ordered on n days, D
+days from first to last, is observed over D * n / (n - 1) days: the last order
+is taken to last as long as an average one. Over that span:
+
+    daily rate            = the customer's units of the product / span
+    variance              = mean squared units a day - rate^2
+
+A product's average daily demand is the sum of its customers' rates, its
+deviation the root of their summed variances (independent customers), and
 
-    average daily demand  = units / (D + 1)
-    demand deviation      = population standard deviation of daily units
     safety stock          = z * deviation * sqrt(lead time)
     reorder point         = average daily demand * lead time + safety stock
 
@@ -23,6 +27,8 @@ from shelfwise.operators.orders import user_timeline_days
 
 DEFAULT_LEAD_TIME_DAYS = 2.0
 DEFAULT_SERVICE_Z = 1.65
+# Span of customers seen on one day only: the source records gaps of up to 30 days.
+LONE_DAY_SPAN = 30.0
 
 
 def reorder_point(
@@ -32,22 +38,28 @@ def reorder_point(
     lead_time_days: float = DEFAULT_LEAD_TIME_DAYS,
     service_z: float = DEFAULT_SERVICE_Z,
 ) -> DataFrame:
-    days = user_timeline_days(order_headers).select("order_id", "day")
-    horizon = days.agg((F.max("day") + 1).alias("d")).first()["d"] or 1
+    days = user_timeline_days(order_headers).select("order_id", "user_id", "day")
     daily = (
         order_lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .join(days, "order_id")
-        .groupBy("product_id", "day")
+        .groupBy("user_id", "product_id", "day")
         .agg(F.count(F.lit(1)).alias("_units"))
     )
-    per_product = daily.groupBy("product_id").agg(
-        F.sum("_units").alias("units"),
+    first_to_last = F.max("day") - F.min("day")
+    n = F.count_distinct("day")
+    spans = daily.groupBy("user_id").agg(
+        F.when(n > 1, first_to_last * n / (n - 1)).otherwise(F.lit(LONE_DAY_SPAN)).alias("_span")
+    )
+    per_customer = daily.groupBy("user_id", "product_id").agg(
+        F.sum("_units").alias("_units"),
         F.sum(F.col("_units") * F.col("_units")).alias("_sq"),
     )
-    mean = F.col("units") / F.lit(float(horizon))
-    variance = F.greatest(F.col("_sq") / F.lit(float(horizon)) - mean * mean, F.lit(0.0))
-    stats = per_product.select(
-        "product_id", "units", mean.alias("avg_daily_demand"), F.sqrt(variance).alias("demand_std")
+    rate = F.col("_units") / F.col("_span")
+    variance = F.greatest(F.col("_sq") / F.col("_span") - rate * rate, F.lit(0.0))
+    stats = per_customer.join(spans, "user_id").groupBy("product_id").agg(
+        F.sum("_units").alias("units"),
+        F.sum(rate).alias("avg_daily_demand"),
+        F.sqrt(F.sum(variance)).alias("demand_std"),
     )
     ids = products.select("product_id").distinct()
     safety = F.lit(service_z) * F.col("demand_std") * F.lit(lead_time_days**0.5)

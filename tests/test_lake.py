@@ -15,7 +15,8 @@ from shelfwise.operators.typing import type_table
 from shelfwise.plans import medallion
 from shelfwise.schemas import SILVER_SCHEMAS, text_schema
 from shelfwise.sources import bronze
-from shelfwise.sources.csv import missing_to_null, read_seed_csv
+from shelfwise.sources.csv import missing_to_null, read_seed_csv, write_csv_parts
+from shelfwise.sources.jdbc import SourceSystem, last_digit_predicates
 from shelfwise.sources.silver import read_silver, write_silver
 from shelfwise.sources.staging import register_staging_views
 from shelfwise.streaming import bronze_ingest, incremental
@@ -269,3 +270,40 @@ def test_run_stamp_and_path_run_id(spark):
     nums = spark.createDataFrame([(1.0, "nan"), (float("nan"), "x"), (None, "NaN")], "v double, t string")
     assert [tuple(r) for r in missing_to_null(nums, ("nan", "NaN")).collect()] == [
         (1.0, None), (None, "x"), (None, None)]
+
+
+def _lines(spark, order_id):
+    return spark.createDataFrame([(order_id, 1, 1, 1)], SILVER_SCHEMAS["order_products"])
+
+
+def test_markers_decide_what_the_run_stream_takes(spark, scratch_dir):
+    root, silver, ckpt = f"{scratch_dir}/bronze", f"{scratch_dir}/silver", f"{scratch_dir}/ckpt"
+
+    def ingest():
+        bronze_ingest.start_run_ingest(spark, root, "order_products", silver, ckpt).awaitTermination()
+        return [r.order_id for r in read_silver(spark, silver).collect()]
+
+    # a marked run without a log record, as after a stop between the two
+    text = bronze.as_text(_lines(spark, 1))
+    write_csv_parts(text, bronze.run_folder(root, "order_products", "20260401"), 10)
+    assert ingest() == [1]
+    # a logged run whose marker is gone, as while it is written again
+    bronze.write_run(_lines(spark, 2), root, "order_products", "20260402", 10)
+    os.remove(f"{bronze.run_folder(root, 'order_products', '20260402')}/_SUCCESS")
+    assert ingest() == [1]
+    bronze.write_run(_lines(spark, 3), root, "order_products", "20260402", 10)
+    assert ingest() == [3]
+
+
+def test_marked_run_without_record_is_counted_not_extracted(spark, scratch_dir):
+    write_csv_parts(bronze.as_text(_lines(spark, 1)), bronze.run_folder(scratch_dir, "order_products", "20260401"), 10)
+    no_source = SourceSystem("jdbc:none:")
+    for _ in range(2):
+        moved = medallion.extract_all_tables(spark, no_source, scratch_dir, "20260401", ["order_products"])
+        assert [tuple(r) for r in moved.collect()] == [("order_products", "20260401", 1)]
+
+
+def test_key_predicates_take_every_row_once(spark):
+    keys = spark.createDataFrame([("x",), ("15.0",), ("",), (None,), ("7",), ("12",), ("1 ",)], "k string")
+    taken = [k for p in last_digit_predicates("k", 4) for k in keys.where(p).collect()]
+    assert sorted(taken, key=repr) == sorted(keys.collect(), key=repr)
