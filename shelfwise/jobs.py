@@ -24,6 +24,7 @@ from shelfwise.operators import rates as rate_ops
 from shelfwise.operators import replenishment as replenishment_ops
 from shelfwise.operators import reports as report_ops
 from shelfwise.operators import sketches as sketch_ops
+from shelfwise.operators import supply as supply_ops
 from shelfwise.operators.dimensions import canonical_products as _canonical_products
 from shelfwise.schemas import SILVER_SCHEMAS, SOURCE_TABLES
 from shelfwise.session import new_work_dir
@@ -327,6 +328,18 @@ def reorder_point_by_department(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reorder_point_by_department_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    return supply_ops.reorder_point_by_department_lead_times(
+        *(_t(spark, root, name) for name in ("order_products", "order_shipments", "products", "purchase_orders"))
+    )
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    return supply_ops.replenishment_plan(
+        *(_t(spark, root, name) for name in ("stock_counts", "purchase_orders", "order_shipments", "order_products"))
+    )
+
+
 def reorder_probability_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit, store and apply the reorder model; the scores are stored too."""
     folder = new_work_dir(spark, "models")

@@ -10,6 +10,8 @@ state is small, adaptive execution broadcasts it from runtime statistics.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,6 @@ def copurchase_pagerank(
     min_orders: int = 1,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Weighted PageRank of the co-purchase graph by power iteration.
 
@@ -63,7 +64,7 @@ def copurchase_pagerank(
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     ranks = store_table(nodes.withColumn("rank", F.lit(1.0 / n)), f"{work}/round_0")
     teleport = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         contrib = (
             transitions.join(ranks.select(F.col("product_id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("product_id"))

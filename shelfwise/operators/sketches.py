@@ -1,30 +1,33 @@
 """Approximate and sampled analytics.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-partial sketches merge map-side, so a department or product holding a
+Distinct counts use HyperLogLog sketches, exact for small groups, whose
+partial results merge map-side, so a department or product holding a
 large share of all lines is never gathered into one task. Quantiles use
 the Greenwald-Khanna based ``percentile_approx``. The sample keeps each line
-by a seeded uniform draw taken at the scan, before any shuffle, so the
-same seed over the same input gives the same sample.
+by a seeded hash of its place in the stored table, so the same seed gives
+the same sample however the scan is split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.common import unique_orders
 from shelfwise.operators.dimensions import product_rows
 from shelfwise.operators.rates import basket_sizes
 
-# Relative standard deviation of the distinct-count sketches: 1%, so the
-# 5% error allowance is five standard deviations.
-DISTINCT_RSD = 0.01
+# Two to this power registers: a relative standard deviation below 1%.
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct_users() -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("double")
+
+
 def _lines_with_users(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
     orders = unique_orders(order_headers).select("order_id", "user_id")
     return order_lines.where(F.col("order_id").isNotNull()).join(orders, "order_id")
@@ -34,7 +37,7 @@ def approx_distinct_buyers_per_product(order_lines: DataFrame, order_headers: Da
     return (
         _lines_with_users(order_lines.where(F.col("product_id").isNotNull()), order_headers)
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("buyers_estimate"))
+        .agg(_distinct_users().alias("buyers_estimate"))
     )
 
 
@@ -49,7 +52,7 @@ def approx_distinct_users_per_department(
     pairs = _lines_with_users(order_lines, order_headers).select("product_id", "user_id").distinct()
     with_dept = pairs.join(product_rows(products).select("product_id", "department_id"), "product_id", "left")
     return with_dept.groupBy("department_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users_estimate")
+        _distinct_users().alias("users_estimate")
     )
 
 
@@ -89,6 +92,7 @@ def sampled_department_reorder_rate(
     fraction: float = 0.01,
     seed: int = 7,
     keep_all_below: int = 1000,
+    row_id: Sequence[str] = ("_metadata.file_name", "_metadata.row_index"),
 ) -> DataFrame:
     """Department reorder rates from a stratified sample of flagged lines.
 
@@ -96,8 +100,12 @@ def sampled_department_reorder_rate(
     line (their estimate is exact); the others keep each line independently
     with probability ``fraction``. Department sizes come from per-product
     counts, so the full lines meet the dimension only once, to be sampled.
+    ``row_id`` names what tells the lines apart, repeated ones too; by default
+    a line's place in its Parquet file.
     """
-    flagged = order_lines.where(F.col("reordered").isNotNull()).withColumn("_u", F.rand(seed))
+    steps = 1 << 53
+    draw = F.pmod(F.xxhash64(F.lit(seed), *row_id), F.lit(steps)) / F.lit(float(steps))
+    flagged = order_lines.withColumn("_u", draw).where(F.col("reordered").isNotNull())
     dims = product_rows(products).select("product_id", "department_id")
     per_product = flagged.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     sizes = (

@@ -7,11 +7,13 @@ repeated line, a NULL order id and a NULL product id mixed in.
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 
 from shelfwise.operators import baskets as basket_ops
 from shelfwise.operators import graph as graph_ops
+from shelfwise.operators.models import product_embedding
 from shelfwise.operators.replenishment import reorder_point, reorder_point_by_department
 from shelfwise.schemas import SILVER_SCHEMAS
 
@@ -104,3 +106,38 @@ def test_department_reorder_points_roll_up_products(spark, sf001):
     assert math.isclose(sum(r.avg_daily_demand for r in rolled), sum(r.avg_daily_demand for r in per_product))
     for r in rolled:
         assert math.isclose(r.reorder_point, r.avg_daily_demand * r.lead_time_days + r.safety_stock)
+
+
+def test_reorder_point_is_each_customers_own_rate(spark):
+    """One unit a week each: a customer with a long history does not dilute the others."""
+    weeks = {1: 4, 2: 60}
+    headers, lines = [], []
+    for user, n in weeks.items():
+        for i in range(n):
+            headers.append((100 * user + i, user, "prior", i + 1, 0, 8, "7.0" if i else None))
+            lines.append((100 * user + i, 10, 1, 0))
+    products = spark.createDataFrame([(10, "a", 1, 1)], SILVER_SCHEMAS["products"])
+    (row,) = reorder_point(
+        spark.createDataFrame(lines, SILVER_SCHEMAS["order_products"]),
+        spark.createDataFrame(headers, SILVER_SCHEMAS["order_headers"]),
+        products,
+    ).collect()
+    assert math.isclose(row.avg_daily_demand, 2 / 7)
+
+
+def test_embedding_separates_product_groups(spark):
+    """Baskets never mix the two groups, so neighbours are of one's own group."""
+    rng = random.Random(3)
+    rows = []
+    for order in range(4000):
+        group = 10 * (order % 2)
+        rows += [(order, group + p, i, 0) for i, p in enumerate(rng.sample(range(8), 5))]
+    vectors = {r.product_id: r.vector for r in product_embedding(
+        spark.createDataFrame(rows, SILVER_SCHEMAS["order_products"])).collect()}
+
+    def cosine(a, b):
+        return sum(x * y for x, y in zip(a, b)) / math.hypot(*a) / math.hypot(*b)
+
+    for p, v in vectors.items():
+        nearest = max((q for q in vectors if q != p), key=lambda q: cosine(v, vectors[q]))
+        assert nearest // 10 == p // 10
