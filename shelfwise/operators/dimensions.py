@@ -3,8 +3,8 @@
 The staged tables carry repeated and conflicting rows. Analyses that need
 one row per key pick a deterministic representative: for a product, its row
 with the smallest (product_name, aisle_id, department_id), NULL last; for a
-department, its smallest non-NULL name. Both are plain hash aggregations, so
-they combine map-side and shuffle one row per key per task.
+department, its smallest non-NULL name. Both
+combine map-side and shuffle one row per key per task.
 """
 
 from __future__ import annotations
