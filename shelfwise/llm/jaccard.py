@@ -120,28 +120,45 @@ def shingle_sets(documents: DataFrame, words: int, percent: int, id_column: str
 def link_sets(set_ids: np.ndarray, prints: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join exactly the sets that similar pairs connect.
 
-    Every set reached is compared with all sets not reached yet, so that no
+    With the rarest shingles first, similar sets have one in common among the
+    first ones of each: as many as may differ, and one more. Every set reached
+    is compared with all sets not reached yet that meet it there, so that no
     similar pair is left out and no pair is listed without need.
     """
-    vocabulary, codes = np.unique(prints, return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
+    vocabulary, codes, counts = np.unique(prints, return_inverse=True, return_counts=True)
+    rank = np.empty(len(vocabulary), dtype=np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(vocabulary))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    codes = np.sort(owner * len(vocabulary) + rank[codes]) - owner * len(vocabulary)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    heads = sizes - -(-sizes * percent // 100) + 1
+    in_head = np.arange(len(codes)) - starts[owner] < heads[owner]
+    holders = owner[in_head][np.argsort(codes[in_head], kind="stable")]
+    bounds = np.r_[0, np.cumsum(np.bincount(codes[in_head], minlength=len(vocabulary)))]
     marked = np.zeros(len(vocabulary), dtype=bool)
     free = np.ones(len(sizes), dtype=bool)
     links = []
     for seed in range(len(sizes)):
         reached = [seed] if free[seed] else []
         free[seed] = False
-        while reached and free.any():
+        while reached:
             a = reached.pop()
-            own = codes[starts[a] : starts[a] + sizes[a]]
+            own = codes[starts[a] : ends[a]]
+            head = own[: heads[a]]
+            met = np.zeros(len(sizes), dtype=bool)
+            met[tx.take_runs(holders, bounds[head], bounds[head + 1])[0]] = True
+            near = np.flatnonzero(met & free)
+            if not len(near):
+                continue
             marked[own] = True
-            common = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+            theirs, edges = tx.take_runs(codes, starts[near], ends[near])
+            common = np.add.reduceat(marked[theirs], edges[:-1], dtype=np.int64)
             marked[own] = False
-            alike = free & (100 * common >= percent * (sizes + sizes[a] - common))
-            for b in np.flatnonzero(alike).tolist():
-                links.append((int(set_ids[a]), int(set_ids[b])))
-                reached.append(b)
-            free &= ~alike
+            alike = near[100 * common >= percent * (sizes[near] + sizes[a] - common)]
+            links += [(int(set_ids[a]), int(set_ids[b])) for b in alike.tolist()]
+            reached += alike.tolist()
+            free[alike] = False
     return links
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.chunks import document_chunks, unpack
+from shelfwise.llm.text import take_runs
 
 MARK = "▁"  # stands for the space before a word
 FALLBACK_COST = 20.0
@@ -136,12 +137,6 @@ def _stretches(word: str) -> list[str]:
     return out
 
 
-def take_runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of many stretches one after the other, and the stretches' bounds in them."""
-    bounds = np.r_[0, np.cumsum(end - start)]
-    return values[np.repeat(start - bounds[:-1], end - start) + np.arange(bounds[-1])], bounds
-
-
 def regroup(values: np.ndarray, bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same values with the bounds of groups of stretches."""
     return values, bounds[groups]
@@ -222,8 +217,10 @@ def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_i
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = document_chunks(documents, id_column, text_column, CHUNK_BYTES)
-    asked = chunks.mapInArrow(ask, f"chunk {kind}, word string").repartition(partitions, "word")
-    # Reading the chunk here too lets both sides share one exchange.
+    asked = chunks.mapInArrow(ask, f"chunk {kind}, word string")
+    # The filters that the join would add, and reading the chunk on both sides,
+    # let both sides share one exchange.
+    asked = asked.where("chunk is not null and word is not null").repartition(partitions, "word")
     words = asked.groupBy("word").agg(F.max("chunk").alias("chunk")).where("chunk is not null")
     answers = asked.join(word_pieces(words, piece_costs(model)), "word").select("chunk", "word", "ids")
     return (
