@@ -179,14 +179,16 @@ def jaccard_groups(
     """
     spark = documents.sparkSession
     work = new_work_dir(spark, "jaccard")
-    sets = store_table(shingle_sets(documents, words, percent, id_column, text_column), f"{work}/sets")
+    described = shingle_sets(documents, words, percent, id_column, text_column)
+    # Signatures take more room than the texts: they are computed again, not stored.
+    sets = store_table(described.select("id", "set_id", "n_shingles"), f"{work}/sets")
     classes = store_table(
         sets.where("set_id is not null")
         .groupBy("set_id")
         .agg(F.min("id").alias("first_id"), F.min("n_shingles").alias("n_shingles")),
         f"{work}/classes",
     )
-    signatures = sets.select(
+    signatures = described.select(
         "set_id", F.explode(F.concat("signatures", "lower_signatures")).alias("signature")
     )
     same = Window.partitionBy("signature").orderBy("set_id")
@@ -199,14 +201,17 @@ def jaccard_groups(
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     blocks = store_table(blocks, f"{work}/blocks")
-    texts = documents.select(F.col(id_column).alias("first_id"), F.col(text_column).alias("text"))
-    placed = (
+    # Stored, so that its size is known and texts only move if it is large.
+    places = (
         members.join(blocks, "cluster")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-        .join(texts, "first_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "text")
+        .select(
+            "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "first_id"
+        )
     )
+    texts = documents.select(F.col(id_column).alias("first_id"), F.col(text_column).alias("text"))
+    placed = texts.join(store_table(places, f"{work}/places"), "first_id").drop("first_id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, prints, sizes = [], [], []
