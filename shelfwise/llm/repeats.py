@@ -32,7 +32,7 @@ def sliding_minimum(values: np.ndarray, log_width: int) -> np.ndarray:
     """The least of every ``2 ** log_width`` neighbours, by the first of them."""
     for k in range(log_width):
         step = 1 << k
-        values = np.minimum(values[: len(values) - step], values[step:])
+        values = np.minimum(values[: max(0, len(values) - step)], values[step:])
     return values
 
 

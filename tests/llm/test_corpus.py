@@ -141,6 +141,21 @@ def test_repeated_bytes(documents, texts):
         assert bytes(row.kept) == np.frombuffer(own, np.uint8)[~gone].tobytes()
 
 
+def test_repeats_in_batches_of_one_short_text(spark):
+    texts = [" ".join(f"w{n}x{k}" for k in range(n)) for n in range(21)]
+    texts += ["".join(random.Random(n).choices("abcdefgh", k=n)) for n in range(411)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        passages = {r.doc_id: r.text for r in drop_repeated_passages(table).collect()}
+        kept = {r.doc_id: bytes(r.kept).decode() for r in drop_repeated_bytes(table).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert passages == kept == dict(enumerate(texts))
+
+
 def test_backoff_scores(documents, texts):
     words = {i: _words(text) for i, text in texts.items()}
     single = Counter(w for own in words.values() for w in own)
