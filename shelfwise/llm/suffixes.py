@@ -111,6 +111,13 @@ def repeated_windows(documents: DataFrame, window: int, id_column: str, text_col
     def compare(table: pa.Table) -> pa.Table:
         pieces = table.column("piece").to_pylist()
         docs, starts = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+        # A piece longer than a shard is cut into parts, so that each of its windows is in one of them.
+        step = (1 << SHARD_BITS) - window + 1
+        parts = -(-(np.array([len(x) for x in pieces]) - window + 1) // step)
+        whole = np.repeat(np.arange(len(pieces)), parts)
+        offsets = (np.arange(len(whole)) - np.repeat(np.cumsum(parts) - parts, parts)) * step
+        pieces = [pieces[i][k : k + step + window - 1] for i, k in zip(whole.tolist(), offsets.tolist())]
+        docs, starts = docs[whole], starts[whole] + offsets
         # All windows of equal pieces are repeats. One of the pieces is compared with the others.
         numbers: dict[bytes, int] = {}
         piece_of = np.array([numbers.setdefault(piece, len(numbers)) for piece in pieces])

@@ -156,6 +156,14 @@ def test_repeats_in_batches_of_one_short_text(spark):
     assert passages == kept == dict(enumerate(texts))
 
 
+def test_repeated_line_of_more_than_a_shard(spark):
+    line = "".join(random.Random(3).choices("abcdefgh ", k=100)) + "\n"
+    head, tail = ("".join(random.Random(n).choices("ijklmnop", k=700)) for n in (1, 2))
+    table = spark.createDataFrame([(1, head + line * 22_000 + tail)], "doc_id long, text string")
+    row = drop_repeated_bytes(table).first()
+    assert (row.n_removed, row.n_spans, bytes(row.kept).decode()) == (len(line) * 22_000, 1, head + tail)
+
+
 def test_backoff_scores(documents, texts):
     words = {i: _words(text) for i, text in texts.items()}
     single = Counter(w for own in words.values() for w in own)
