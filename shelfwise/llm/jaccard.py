@@ -4,7 +4,9 @@ Candidates come from PartEnum signatures. Sets are banded by size. Two sets
 of a band that are similar enough differ in at most k elements, so the domain
 of shingle fingerprints is cut into parts, dealt to groups of three, with so
 many groups that one of them holds at most one difference. Every pair of parts
-within a group is a signature: similar sets share one at least.
+within a group is a signature: similar sets share one at least, unless all that
+they could share is empty. Short sets that this may happen to also have their
+smallest fingerprints as signatures, of which similar sets share one.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from shelfwise.session import new_work_dir, store_table
 
 # Shingles that one verifying task holds at a time, twice over.
 BLOCK_SHINGLES = 400_000
+# Largest set size of the bands in which similar sets may share empty parts only.
+SHORT_SET = 128
 
 
 @lru_cache(maxsize=8)
@@ -37,21 +41,23 @@ def size_bands(percent: int) -> np.ndarray:
 def _band_signatures(prints: np.ndarray, sizes: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of sorted sets within the given bands, and how many each set has.
 
-    A pair of parts that are both empty gives none: a similar pair could be
-    missed only if all its parts without a difference were empty.
+    A pair of parts that are both empty gives none, as very many sets have it.
+    Where every group with at most one difference may have such a pair, a short
+    set also gives as many of its first elements as may differ, and one more.
     """
-    differences = size_bands(percent)[band] * (100 - percent) // percent
+    tops = size_bands(percent)[band]
+    differences = tops * (100 - percent) // percent
     groups = np.where((differences > 0) & (sizes > 0), differences // 2 + 1, 0)
     parts = 3 * groups
     used = np.repeat(groups > 0, sizes)
-    prints = prints[used]
+    mine = prints[used]
     first = np.cumsum(parts) - parts
-    slot = ((prints >> np.uint64(32)) * np.repeat(parts, sizes)[used].astype(np.uint64)) >> np.uint64(32)
+    slot = ((mine >> np.uint64(32)) * np.repeat(parts, sizes)[used].astype(np.uint64)) >> np.uint64(32)
     slot = slot.astype(np.int64) + np.repeat(first, sizes)[used]
     sums = np.zeros(int(parts.sum()), dtype=np.uint64)
     if len(slot):
         edge = np.flatnonzero(np.r_[True, slot[1:] != slot[:-1]])
-        sums[slot[edge]] = np.add.reduceat(tx.mix(prints), edge)
+        sums[slot[edge]] = np.add.reduceat(tx.mix(mine), edge)
     sums = sums.reshape(-1, 3)
     owner = np.repeat(np.arange(len(sizes)), groups)
     place = (np.arange(len(owner)) - np.repeat(np.cumsum(groups) - groups, groups)) * 64 + band[owner]
@@ -60,7 +66,16 @@ def _band_signatures(prints: np.ndarray, sizes: np.ndarray, band: np.ndarray, pe
         kept = sums[:, (left_out + 1) % 3] + sums[:, (left_out + 2) % 3]
         out[:, left_out] = np.where(kept == 0, 0, tx.mix(kept + tx.mix((place * 4 + left_out + 1).astype(np.uint64))))
     filled = out != 0
-    return out[filled], np.bincount(owner, filled.sum(axis=1), len(sizes)).astype(np.int64)
+    lacking = np.bincount(owner, ~filled.all(axis=1), len(sizes))
+    spoilt = np.minimum(sizes, tops) * (100 - percent) // percent // 2
+    unsure = (groups > 0) & (tops <= SHORT_SET) & (lacking >= groups - spoilt)
+    heads = np.where(unsure, sizes - -(-sizes * percent // 100) + 1, 0)
+    starts = np.cumsum(sizes) - sizes
+    single = tx.take_runs(prints, starts, starts + heads)[0]
+    single = tx.mix(single + tx.mix(np.repeat(band * 4, heads).astype(np.uint64)))
+    holders = np.r_[np.repeat(owner, filled.sum(axis=1)), np.repeat(np.arange(len(sizes)), heads)]
+    order = np.argsort(holders, kind="stable")
+    return np.r_[out[filled], single][order], np.bincount(holders, minlength=len(sizes)).astype(np.int64)
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:

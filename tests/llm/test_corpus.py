@@ -97,6 +97,17 @@ def test_jaccard_groups(documents, texts, percent, length):
     assert found == {i: (len(sets[i]), label[i]) for i in texts}
 
 
+def test_short_near_copies_are_all_found(spark):
+    rows = []
+    for i in range(0, 6000, 2):
+        # 4 of 5, 12 of 15 and 28 of 35 shingles of five words are the same.
+        common, more = [(8, 1), (16, 3), (32, 7)][i // 2 % 3]
+        words = [f"w{i}x{k}" for k in range(common + more)]
+        rows += [(i, " ".join(words[:common])), (i + 1, " ".join(words))]
+    found = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=80, words=5).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_contained_items(spark, documents, texts):
     plain = {i: re.findall(r"[^\x00-/:-@\[-`{-\x7f]+", (text or "").lower()) for i, text in texts.items()}
     items = {k: " ".join(_words(texts[k])[5:25]).upper() for k in range(8)} | {90: None, 91: "", 92: "one two"}
