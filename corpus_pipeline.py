@@ -19,7 +19,10 @@ from shelfwise.session import new_work_dir, store_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in no language: NULL texts and those without a letter."""
+    """Drop the documents that are in no language: NULL texts and those without a letter.
+
+    Without any ``lang`` value there is nothing to tell languages by; the same documents go.
+    """
     found = identify_language(docs, learn_profiles(docs))
     return docs.join(found.where(found.lang_pred == UNKNOWN).select("doc_id"), "doc_id", "left_anti")
 

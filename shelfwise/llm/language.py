@@ -56,13 +56,13 @@ def bundles(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     starts = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][bounds]
     letters = letter_numbers()[points]
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
-    # Between words one gap is kept, and one stands at the start of every text.
+    # Between words one gap is kept, and one stands at the start and the end of every text.
     gap = letters == 0
     keep = ~gap
     keep[1:] |= gap[1:] & ~gap[:-1]
     letters, text = letters[keep], text[keep]
-    first = np.searchsorted(text, np.arange(len(bounds) - 1))
-    letters, text = np.insert(letters, first, 0), np.insert(text, first, np.arange(len(bounds) - 1))
+    ends = np.repeat(np.searchsorted(text, np.arange(len(bounds))), 2)[1:-1]
+    letters, text = np.insert(letters, ends, 0), np.insert(text, ends, np.repeat(np.arange(len(bounds) - 1), 2))
     used = np.flatnonzero(np.bincount(letters, minlength=256))
     small = np.zeros(256, dtype=np.int64)
     small[used] = np.arange(len(used))
@@ -141,11 +141,12 @@ def identify_language(
     """``id_column``, ``lang_pred`` and ``score``, the cosine with the profile (0 to 1).
 
     ``lang_pred`` is ``und``, with score 0, for a text that is NULL or has no
-    letter. Only the text decides; every text is read whole.
+    letter. Without any profile it is NULL, with score 0, for all other texts.
+    Only the text decides; every text is read whole.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*profiles.languages, UNKNOWN], dtype=object)
+        names = np.array([*(profiles.languages or [None]), UNKNOWN], dtype=object)
         for whole in batches:
             for batch, data, bounds in slices(whole, "text"):
                 vectors = bundles(data, bounds)
@@ -153,7 +154,7 @@ def identify_language(
                 if profiles.languages:
                     cosines = _unit(vectors) @ profiles.vectors.T
                 best = cosines.argmax(axis=1)
-                has_letters = np.array([vector.any() for vector in vectors]) & (len(profiles.languages) > 0)
+                has_letters = np.array([vector.any() for vector in vectors])
                 best = np.where(has_letters, best, len(names) - 1)
                 score = np.where(has_letters, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64)
                 yield pa.RecordBatch.from_arrays(

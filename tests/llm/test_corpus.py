@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from shelfwise.llm import fuse
 from shelfwise.llm.backoff import backoff_scores
 from shelfwise.llm.contamination import contained_items
@@ -231,6 +232,19 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert sum((scores[i] >= 0.5) == bool(label) for i, _, _, label in rows[200:]) >= 190
 
 
+def test_every_text_with_a_letter_has_a_language(spark):
+    rows = [(0, "an apple a day", "en"), (1, "A", None), (2, "7 b", None), (3, "é", None), (4, "12 !", None), (5, "", None), (6, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_language(table, learn_profiles(table)).collect()}
+    assert found == {0: "en", 1: "en", 2: "en", 3: "en", 4: "und", 5: "und", 6: "und"}
+
+
+def test_corpus_without_labels_keeps_texts_with_letters(spark):
+    rows = [(0, "an apple a day", None), (1, "A", None), (2, "12 !", None), (3, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, table, "").collect()) == [0, 1]
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "none"))
     none = spark.read.parquet(str(tmp_path / "none"))
