@@ -23,7 +23,7 @@ from shelfwise.session import new_work_dir, remove_own_dir, store_table
 
 # A node is large if more conversations pass it than this and than all turns / LARGE_NODES.
 # So there are LARGE_NODES of them at most.
-SMALL_NODE, LARGE_NODES = 1_000, 65_536
+SMALL_NODE, LARGE_NODES = 100, 65_536
 
 _STEPS = "conv_id bigint, depth bigint, node binary, parent binary, subtree binary, n_chars bigint, ends boolean"
 _TOTALS = "conv_id bigint, depth bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_chars bigint"
