@@ -17,6 +17,7 @@ from shelfwise.operators import audit as audit_ops
 from shelfwise.operators import baskets as basket_ops
 from shelfwise.operators import graph as graph_ops
 from shelfwise.operators import models as model_ops
+from shelfwise.operators import forecast as forecast_ops
 from shelfwise.operators import gold as gold_ops
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import quality as quality_ops
@@ -340,6 +341,10 @@ def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast_ops.demand_forecast(_t(spark, root, "order_products"), _t(spark, root, "order_shipments"))
+
+
 def reorder_probability_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit, store and apply the reorder model; the scores are stored too."""
     folder = new_work_dir(spark, "models")
