@@ -22,6 +22,7 @@ from shelfwise.operators import gold as gold_ops
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators import quality as quality_ops
 from shelfwise.operators import rates as rate_ops
+from shelfwise.operators import recommend as recommend_ops
 from shelfwise.operators import replenishment as replenishment_ops
 from shelfwise.operators import reports as report_ops
 from shelfwise.operators import sketches as sketch_ops
@@ -345,6 +346,13 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast_ops.demand_forecast(_t(spark, root, "order_products"), _t(spark, root, "order_shipments"))
 
 
+def new_product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    found = recommend_ops.new_product_recommendations(
+        *(_t(spark, root, name) for name in ("order_headers", "order_products", "products"))
+    )
+    return write_and_read(found, f"{new_work_dir(spark, 'recommendations')}/result")
+
+
 def reorder_probability_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit, store and apply the reorder model; the scores are stored too."""
     folder = new_work_dir(spark, "models")
