@@ -14,6 +14,7 @@ import numpy as np
 from shelfwise.operators import baskets as basket_ops
 from shelfwise.operators import graph as graph_ops
 from shelfwise.operators.models import product_embedding
+from shelfwise.operators.orders import user_timeline_days
 from shelfwise.operators.replenishment import reorder_point, reorder_point_by_department
 from shelfwise.schemas import SILVER_SCHEMAS
 
@@ -141,3 +142,10 @@ def test_embedding_separates_product_groups(spark):
     for p, v in vectors.items():
         nearest = max((q for q in vectors if q != p), key=lambda q: cosine(v, vectors[q]))
         assert nearest // 10 == p // 10
+
+
+def test_fractions_of_days_add_up_exactly(spark):
+    gaps = ["5", "0.7", "0.2", "0.1", "nan", "1.95", "0.05"]
+    headers = [(k, 1, "prior", k, 0, 8, gap) for k, gap in enumerate(gaps, start=1)]
+    days = user_timeline_days(spark.createDataFrame(headers, SILVER_SCHEMAS["order_headers"]), block=3)
+    assert [r.day for r in days.orderBy("order_number").collect()] == [0, 0, 0, 1, 1, 2, 3]
