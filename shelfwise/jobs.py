@@ -168,6 +168,10 @@ def product_repurchase_interval(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def time_to_repurchase(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.time_to_repurchase(_t(spark, root, "order_products"), _t(spark, root, "order_headers"))
+
+
 def buy_again_list(spark: SparkSession, root: str) -> DataFrame:
     return order_ops.buy_again_list(_t(spark, root, "order_products"), _t(spark, root, "order_headers"))
 
@@ -342,6 +346,12 @@ def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stock_shrinkage(spark: SparkSession, root: str) -> DataFrame:
+    return supply_ops.stock_shrinkage(
+        *(_t(spark, root, name) for name in ("stock_counts", "purchase_orders", "order_shipments", "order_products"))
+    )
+
+
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast_ops.demand_forecast(_t(spark, root, "order_products"), _t(spark, root, "order_shipments"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.dimensions import product_rows
@@ -175,3 +175,75 @@ def replenishment_plan(
     )
     missing = F.col("reorder_point") - F.col("stock") - F.col("on_order")
     return plan.withColumn("shortfall", F.when(missing > 0, missing).when(missing.isNotNull(), F.lit(0.0)))
+
+
+def stock_shrinkage(stock_counts: DataFrame, purchases: DataFrame, shipments: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Units that vanished between a stock count and the one before it.
+
+    A count is made at the end of its day; of several results the smallest applies. Deliveries
+    and shipments after the earlier count, up to and including the day of the later one,
+    explain a part of the difference; ``missing`` is the rest, negative for a surplus.
+
+    Counts and movements of a warehouse's product are put in the order of their days and
+    summed up once, so that no count is joined to all movements before it.
+    """
+    pair = ["warehouse_id", "product_id"]
+    none = F.lit(None).cast("bigint")
+    counts = (
+        stock_counts.where("on_hand is not null")
+        .groupBy(*pair, F.col("counted_on").alias("day"))
+        .agg(F.min("on_hand").cast("bigint").alias("on_hand"))
+        .select(*pair, "day", none.alias("received"), none.alias("shipped"), "on_hand")
+    )
+    received = (
+        purchases.dropDuplicates(["purchase_id"])
+        .where("received_on is not null")
+        .groupBy(*pair, F.col("received_on").alias("day"))
+        .agg(F.sum("quantity").alias("received"))
+        .select(*pair, "day", "received", none.alias("shipped"), none.alias("on_hand"))
+    )
+    shipped = shipped_units(order_lines, shipments, date.max)
+    shipped = shipped.select(*pair, "day", none.alias("received"), F.col("units").alias("shipped"), none.alias("on_hand"))
+    # On one day the count comes last.
+    order = Window.partitionBy(*pair).orderBy("day", F.col("on_hand").isNotNull())
+    sums = [F.coalesce(F.sum(name).over(order), F.lit(0)).alias(name) for name in ("received", "shipped")]
+    totals = counts.unionByName(received).unionByName(shipped).select(*pair, "day", "on_hand", *sums).where("on_hand is not null")
+    before = Window.partitionBy(*pair).orderBy("day")
+    earlier = {f"{name}_before": F.lag(name).over(before) for name in ("day", "on_hand", "received", "shipped")}
+    moved = {name: F.col(name) - F.col(f"{name}_before") for name in ("received", "shipped")}
+    return (
+        totals.withColumns(earlier)
+        .where("day_before is not null")
+        .select(
+            *pair,
+            F.col("day_before").alias("counted_from"),
+            F.col("day").alias("counted_to"),
+            *[column.alias(name) for name, column in moved.items()],
+            (F.col("on_hand_before") + moved["received"] - moved["shipped"] - F.col("on_hand")).alias("missing"),
+        )
+    )
+
+
+STOCK_SHRINKAGE_SQL = """
+WITH counts AS (
+    SELECT warehouse_id, product_id, counted_on, min(on_hand) AS on_hand FROM stock_counts
+    WHERE on_hand IS NOT NULL GROUP BY ALL
+), steps AS (
+    SELECT *, lag(counted_on) OVER w AS earlier, lag(on_hand) OVER w AS had FROM counts
+    WINDOW w AS (PARTITION BY warehouse_id, product_id ORDER BY counted_on)
+), received AS (
+    SELECT s.warehouse_id, s.product_id, s.counted_on, sum(p.quantity) AS units FROM steps s
+    JOIN (SELECT DISTINCT * FROM purchase_orders) p ON p.warehouse_id = s.warehouse_id AND p.product_id = s.product_id
+    AND p.received_on > s.earlier AND p.received_on <= s.counted_on GROUP BY ALL
+), shipped AS (
+    SELECT s.warehouse_id, s.product_id, s.counted_on, count(*) AS units FROM steps s
+    JOIN (SELECT DISTINCT * FROM order_shipments) o
+    ON o.warehouse_id = s.warehouse_id AND o.shipped_on > s.earlier AND o.shipped_on <= s.counted_on
+    JOIN order_products l ON l.order_id = o.order_id AND l.product_id = s.product_id GROUP BY ALL
+)
+SELECT warehouse_id, product_id, earlier AS counted_from, counted_on AS counted_to,
+       CAST(coalesce(r.units, 0) AS BIGINT) AS received, CAST(coalesce(o.units, 0) AS BIGINT) AS shipped,
+       CAST(had + coalesce(r.units, 0) - coalesce(o.units, 0) - on_hand AS BIGINT) AS missing
+FROM steps LEFT JOIN received r USING (warehouse_id, product_id, counted_on)
+LEFT JOIN shipped o USING (warehouse_id, product_id, counted_on) WHERE earlier IS NOT NULL
+"""

@@ -14,7 +14,7 @@ import numpy as np
 from shelfwise.operators import baskets as basket_ops
 from shelfwise.operators import graph as graph_ops
 from shelfwise.operators.models import product_embedding
-from shelfwise.operators.orders import user_timeline_days
+from shelfwise.operators.orders import time_to_repurchase, user_timeline_days
 from shelfwise.operators.replenishment import reorder_point, reorder_point_by_department
 from shelfwise.schemas import SILVER_SCHEMAS
 
@@ -149,3 +149,15 @@ def test_fractions_of_days_add_up_exactly(spark):
     headers = [(k, 1, "prior", k, 0, 8, gap) for k, gap in enumerate(gaps, start=1)]
     days = user_timeline_days(spark.createDataFrame(headers, SILVER_SCHEMAS["order_headers"]), block=3)
     assert [r.day for r in days.orderBy("order_number").collect()] == [0, 0, 0, 1, 1, 2, 3]
+
+
+def test_open_waits_count_in_the_curve(spark):
+    # User 1 buys product 9 on days 0, 2 and 5, user 2 on day 0 and something else on day 4.
+    headers = [(11, 1, 1, None), (12, 1, 2, "2"), (13, 1, 3, "3"), (21, 2, 1, None), (22, 2, 2, "4")]
+    headers = [(order, user, "prior", number, 0, 8, gap) for order, user, number, gap in headers]
+    lines = [(11, 9), (12, 9), (12, 9), (13, 9), (21, 9), (22, 8), (None, 9)]
+    lines = spark.createDataFrame([(order, product, 1, 0) for order, product in lines], SILVER_SCHEMAS["order_products"])
+    found = time_to_repurchase(lines, spark.createDataFrame(headers, SILVER_SCHEMAS["order_headers"])).collect()
+    # Waits of 2 and 3 days ended; open ones last 0 and 4 days.
+    assert [(r.product_id, r.days, r.at_risk, r.repurchases) for r in sorted(found)] == [(9, 2, 3, 1), (9, 3, 2, 1)]
+    assert [round(r.still_waiting, 9) for r in sorted(found)] == [round(2 / 3, 9), round(1 / 3, 9)]

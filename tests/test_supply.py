@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from datetime import date, timedelta
 
-from shelfwise.operators.supply import reorder_point_by_department_lead_times, replenishment_plan
+from shelfwise.operators.supply import STOCK_SHRINKAGE_SQL, reorder_point_by_department_lead_times, replenishment_plan, stock_shrinkage
 from shelfwise.schemas import SILVER_SCHEMAS
+from shelfwise.sources.tables import read_table
+from tests.conftest import assert_same_rows, duck_views
 
 AS_OF = date(2026, 3, 31)
 
@@ -54,3 +56,18 @@ def test_department_uses_its_own_lead_times(spark):
     assert row.department_id == 1 and math.isclose(row.daily_demand, 4 / 90) and row.lead_time_days == 3
     (bare,) = reorder_point_by_department_lead_times(lines, shipments, products, purchases.limit(0)).collect()
     assert tuple(bare)[2:] == (None, None, None)
+
+
+def test_shrinkage_is_what_nothing_explains(spark):
+    lines, shipments, purchases = _tables(spark)
+    # 60 units 10 days ago, 53 delivered and 3 lines shipped since.
+    counts = [(7, 10, _day(10), 60), (7, 10, _day(10), 70), (7, 10, _day(7), None), (7, 10, _day(0), 103), (7, 20, _day(3), 2), (8, 10, _day(40), 1), (8, 10, _day(28), 12)]
+    counts = spark.createDataFrame(counts, "warehouse_id bigint, product_id bigint, counted_on date, on_hand int")
+    found = {r.warehouse_id: tuple(r)[2:] for r in stock_shrinkage(counts, purchases, shipments, lines).collect()}
+    assert found == {7: (_day(10), _day(0), 53, 3, 7), 8: (_day(40), _day(28), 9, 0, -2)}
+
+
+def test_shrinkage_matches_sql(spark, sf01):
+    names = ("stock_counts", "purchase_orders", "order_shipments", "order_products")
+    found = stock_shrinkage(*(read_table(spark, sf01, name) for name in names))
+    assert_same_rows(found, duck_views(sf01, names), STOCK_SHRINKAGE_SQL)
