@@ -25,6 +25,7 @@ from shelfwise.operators import rates as rate_ops
 from shelfwise.operators import recommend as recommend_ops
 from shelfwise.operators import replenishment as replenishment_ops
 from shelfwise.operators import reports as report_ops
+from shelfwise.operators import sequences as sequence_ops
 from shelfwise.operators import sketches as sketch_ops
 from shelfwise.operators import supply as supply_ops
 from shelfwise.operators.dimensions import canonical_products as _canonical_products
@@ -277,6 +278,10 @@ def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return basket_ops.frequent_itemsets(_t(spark, root, "order_products"))
 
 
+def purchase_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return sequence_ops.purchase_sequences(_t(spark, root, "order_products"), _t(spark, root, "order_headers"))
+
+
 def product_similarity_top_k(spark: SparkSession, root: str) -> DataFrame:
     return basket_ops.product_similarity_top_k(_t(spark, root, "order_products"))
 
