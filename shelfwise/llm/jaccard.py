@@ -5,8 +5,8 @@ of a band that are similar enough differ in at most k elements, so the domain
 of shingle fingerprints is cut into parts, dealt to groups of three, with so
 many groups that one of them holds at most one difference. Every pair of parts
 within a group is a signature: similar sets share one at least, unless all that
-they could share is empty. Short sets that this may happen to also have their
-smallest fingerprints as signatures, of which similar sets share one.
+they could share is nearly empty. Short sets that this may happen to also have
+pairs of their smallest fingerprints as signatures, of which similar sets share one.
 """
 
 from __future__ import annotations
@@ -18,14 +18,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from shelfwise.llm import text as tx
+from shelfwise.llm.contamination import MAP_BITS, slot_map
 from shelfwise.operators.components import connected_components
 from shelfwise.session import new_work_dir, store_table
 
 # Shingles that one verifying task holds at a time, twice over.
 BLOCK_SHINGLES = 400_000
-# Largest set size of the bands in which similar sets may share empty parts only.
+# A set is short if similar ones lack so many of its elements at most: up to 94 at 80 per cent, 189 at 90.
+SHORT_HEAD = 18
+# Below 80 per cent, also sets of this size are; they give single elements instead of pairs.
 SHORT_SET = 128
 
 
@@ -38,17 +42,32 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(tops[1:], dtype=np.int64)
 
 
+def _head_pairs(prints: np.ndarray, starts: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A fingerprint of every two of the first ``heads`` elements of each set, and the set's number."""
+    found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for head in np.unique(heads[heads > 1]).tolist():
+        own = np.flatnonzero(heads == head)
+        first = prints[starts[own][:, None] + np.arange(head)]
+        one, other = np.triu_indices(head, 1)
+        found.append(tx.mix(first[:, one] + tx.mix(first[:, other])).ravel())
+        owners.append(np.repeat(own, len(one)))
+    return np.concatenate(found), np.concatenate(owners)
+
+
 def _band_signatures(prints: np.ndarray, sizes: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of sorted sets within the given bands, and how many each set has.
 
-    A pair of parts that are both empty gives none, as very many sets have it.
-    Where every group with at most one difference may have such a pair, a short
-    set also gives as many of its first elements as may differ, and one more.
+    A pair of parts with fewer than ``least`` elements gives none: one frequent line would
+    tie very many sets together. Where every group with at most one difference may have such a
+    pair, a short set also gives the pairs of its first elements, of which similar sets
+    share one. Larger sets share a dozen signatures on average, even if they are barely similar.
     """
     tops = size_bands(percent)[band]
     differences = tops * (100 - percent) // percent
     groups = np.where((differences > 0) & (sizes > 0), differences // 2 + 1, 0)
     parts = 3 * groups
+    # About 5 elements are in two parts at 80 per cent, and 12 at 90.
+    least = 3 if percent >= 80 else 1
     used = np.repeat(groups > 0, sizes)
     mine = prints[used]
     first = np.cumsum(parts) - parts
@@ -59,23 +78,28 @@ def _band_signatures(prints: np.ndarray, sizes: np.ndarray, band: np.ndarray, pe
         edge = np.flatnonzero(np.r_[True, slot[1:] != slot[:-1]])
         sums[slot[edge]] = np.add.reduceat(tx.mix(mine), edge)
     sums = sums.reshape(-1, 3)
+    held = np.bincount(slot, minlength=len(sums) * 3).reshape(-1, 3)
     owner = np.repeat(np.arange(len(sizes)), groups)
     place = (np.arange(len(owner)) - np.repeat(np.cumsum(groups) - groups, groups)) * 64 + band[owner]
-    out = np.empty_like(sums)
+    out, filled = np.empty_like(sums), np.empty(sums.shape, dtype=bool)
     for left_out in range(3):
-        kept = sums[:, (left_out + 1) % 3] + sums[:, (left_out + 2) % 3]
-        out[:, left_out] = np.where(kept == 0, 0, tx.mix(kept + tx.mix((place * 4 + left_out + 1).astype(np.uint64))))
-    filled = out != 0
+        one, other = (left_out + 1) % 3, (left_out + 2) % 3
+        out[:, left_out] = tx.mix(sums[:, one] + sums[:, other] + tx.mix((place * 4 + left_out + 1).astype(np.uint64)))
+        filled[:, left_out] = held[:, one] + held[:, other] >= least
     lacking = np.bincount(owner, ~filled.all(axis=1), len(sizes))
     spoilt = np.minimum(sizes, tops) * (100 - percent) // percent // 2
-    unsure = (groups > 0) & (tops <= SHORT_SET) & (lacking >= groups - spoilt)
-    heads = np.where(unsure, sizes - -(-sizes * percent // 100) + 1, 0)
+    unsure = (groups > 0) & (lacking >= groups - spoilt)
+    differ = sizes - -(-sizes * percent // 100)
     starts = np.cumsum(sizes) - sizes
+    few = unsure & (differ <= SHORT_HEAD)
+    pairs, pair_owners = _head_pairs(prints, starts, np.where(few, np.minimum(differ + 2, sizes), 0))
+    heads = np.where(unsure & ~few & (least == 1) & (tops <= SHORT_SET), differ + 1, 0)
     single = tx.take_runs(prints, starts, starts + heads)[0]
-    single = tx.mix(single + tx.mix(np.repeat(band * 4, heads).astype(np.uint64)))
-    holders = np.r_[np.repeat(owner, filled.sum(axis=1)), np.repeat(np.arange(len(sizes)), heads)]
+    more_owners = np.r_[pair_owners, np.repeat(np.arange(len(sizes)), heads)]
+    more = tx.mix(np.r_[pairs, single] + tx.mix((band[more_owners] * 4).astype(np.uint64)))
+    holders = np.r_[np.repeat(owner, filled.sum(axis=1)), more_owners]
     order = np.argsort(holders, kind="stable")
-    return np.r_[out[filled], single][order], np.bincount(holders, minlength=len(sizes)).astype(np.int64)
+    return np.r_[out[filled], more][order], np.bincount(holders, minlength=len(sizes)).astype(np.int64)
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -216,7 +240,6 @@ def jaccard_groups(
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     blocks = store_table(blocks, f"{work}/blocks")
-    # Stored, so that its size is known and texts only move if it is large.
     places = (
         members.join(blocks, "cluster")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
@@ -225,8 +248,16 @@ def jaccard_groups(
             "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "first_id"
         )
     )
+    places = store_table(places, f"{work}/places")
+    # A bitmap of fixed size lets through few texts but those of candidates.
+    wanted = spark.sparkContext.broadcast(slot_map(places.select(F.xxhash64("first_id").alias("shingle"))))
+
+    @F.arrow_udf(BooleanType())
+    def candidate(hashes: pa.Array) -> pa.Array:
+        return pa.array(wanted.value[hashes.to_numpy().view(np.uint64) >> np.uint64(64 - MAP_BITS)])
+
     texts = documents.select(F.col(id_column).alias("first_id"), F.col(text_column).alias("text"))
-    placed = texts.join(store_table(places, f"{work}/places"), "first_id").drop("first_id")
+    placed = texts.where(candidate(F.xxhash64("first_id"))).join(places, "first_id").drop("first_id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, prints, sizes = [], [], []
