@@ -22,8 +22,8 @@ from shelfwise.llm.text import slices
 DIMENSIONS = 1024
 UNKNOWN = "und"
 # Runs of letters whose vectors are held at once, and counts held at once.
-RUN_BLOCK = 1 << 14
-COUNT_BLOCK = 1 << 22
+RUN_BLOCK = 1 << 12
+COUNT_BLOCK = 1 << 20
 
 
 @lru_cache(maxsize=1)

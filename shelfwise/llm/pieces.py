@@ -25,7 +25,7 @@ from shelfwise.llm.text import take_runs
 MARK = "▁"  # stands for the space before a word
 FALLBACK_COST = 20.0
 # Text in a chunk; a task holds the ids of all its words.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # No piece mixes ASCII punctuation or controls with other characters, so a word
 # can be cut between them. Longer stretches are cut too, to bound the lattice.

@@ -97,7 +97,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score of every document, learned from two of three parts of the labels."""
     documents = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").where(fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
-    model = learn_quality(documents.join(labels, "doc_id"))
+    model = learn_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
     return score_quality(documents, model).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
