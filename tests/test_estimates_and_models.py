@@ -8,7 +8,10 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shelfwise import jobs
+from shelfwise.operators import models as model_ops
 from shelfwise.operators import sketches as sketch_ops
 
 ORDERS = "o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id) AS rn FROM order_headers) WHERE rn = 1)"
@@ -186,3 +189,23 @@ def test_segments_and_embeddings_cover_their_inputs(spark, sf001, duck001):
     ).fetchone()
     assert len(vectors) == products
     assert all(len(r.vector) == 32 for r in vectors)
+
+
+def test_segments_read_the_lines_once(spark):
+    """Two kinds of customers fall apart, and clustering does not join their lines anew on every pass."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(flag):
+        read.add(1)
+        return flag
+
+    orders = spark.range(400).selectExpr(
+        "id as order_id", "id div 10 as user_id", "'prior' as eval_set", "cast(id % 10 + 1 as int) as order_number",
+        "1 as order_dow", "8 as order_hour_of_day", "if(id div 10 % 2 = 0, '3.0', '30.0') as days_since_prior_order")
+    lines = spark.range(400).selectExpr("id as order_id", "id div 10 % 2 as product_id", "1 as add_to_cart_order", "cast(id div 10 % 2 as int) as reordered")
+    products = spark.range(2).selectExpr("id as product_id", "'x' as product_name", "1L as aisle_id", "id + 5 as department_id")
+    found = model_ops.user_segments(orders, lines.withColumn("reordered", counted("reordered")), products, k=2).collect()
+    kinds = {(r.user_id % 2, r.segment) for r in found}
+    assert len(found) == 40 and len(kinds) == 2 and len({segment for _, segment in kinds}) == 2
+    assert read.value == 400
