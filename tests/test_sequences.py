@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from shelfwise.operators.sequences import purchase_sequences
+from shelfwise.operators.sequences import _following, purchase_sequences
 from shelfwise.schemas import SILVER_SCHEMAS
 
 
@@ -50,3 +51,14 @@ def test_sequences(spark, least):
     assert {tuple(map(tuple, r.steps)): r.users for r in found} == _brute(customers, least)
     assert all(r.length == len(r.steps) and r.support == r.users / len(customers) for r in found)
     assert purchase_sequences(lines.limit(0), headers, least).collect() == []
+
+
+def test_customers_are_counted_in_any_slice():
+    """So the search can be dealt to any number of tasks, also from the middle of a batch."""
+    rng = random.Random(3)
+    customers = [[[x for x in (1, 2, 3) if rng.random() < 0.5] for _ in range(rng.randint(0, 5))] for _ in range(40)]
+    sequences = [((1,),), ((1,), (1,)), ((1,), (1, 2), (3,)), ((1,), (2,)), ((2, 3),), ((9,),)]
+    rows = pa.array(customers, pa.list_(pa.list_(pa.int64())))
+    for start, size in [(0, 40), (0, 13), (13, 20), (33, 7)]:
+        some = [[set(basket) for basket in baskets] for baskets in customers[start : start + size]]
+        assert list(_following(sequences, rows.slice(start, size))) == [sum(_follows(x, s) for x in some) for s in sequences]
