@@ -79,7 +79,7 @@ def start_restock_alerts(
         if path_exists(spark, sink_path):
             earlier = spark.read.schema(f"{ALERT_SCHEMA}, epoch bigint").parquet(sink_path).where(F.col("epoch") < epoch)
             used_up = used_up.join(earlier, COUNT, "left_anti")
-        used_up.coalesce(1).write.mode("overwrite").parquet(f"{sink_path}/epoch={epoch}")
+        used_up.write.mode("overwrite").parquet(f"{sink_path}/epoch={epoch}")
 
     writer = taken.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

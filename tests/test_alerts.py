@@ -59,3 +59,17 @@ def test_each_alert_comes_once(spark, scratch_dir, static, backwards):
     assert run() == WANT
     spark.createDataFrame(LINES[:4], schema).coalesce(1).write.parquet(f"{landing}/part=more")
     assert run() == WANT
+
+
+def test_alerts_of_a_batch_are_found_in_several_tasks(spark, scratch_dir):
+    """The stream's totals are not drawn together into one task for the sake of one file."""
+    landing, sink = f"{scratch_dir}/landing", f"{scratch_dir}/alerts"
+    lines = spark.range(200).selectExpr("id as order_id", "id as product_id", "1 as add_to_cart_order", "0 as reordered")
+    lines.coalesce(1).write.parquet(landing)
+    sent = spark.range(200).selectExpr("id as order_id", "7L as warehouse_id", "date'2026-03-20' as shipped_on")
+    counts = spark.range(200).selectExpr("7L as warehouse_id", "id as product_id", "date'2026-03-10' as counted_on", "1 as on_hand")
+    bought = "purchase_id bigint, warehouse_id bigint, product_id bigint, quantity int, ordered_on date, received_on date"
+    stream = spark.readStream.schema(SILVER_SCHEMAS["order_products"]).parquet(landing)
+    start_restock_alerts(stream, sent, counts, spark.createDataFrame([], bought), sink, f"{scratch_dir}/checkpoint").awaitTermination()
+    assert read_alerts(spark, sink).count() == 200
+    assert len([x for x in os.listdir(f"{sink}/epoch=0") if x.endswith(".parquet")]) > 1
