@@ -238,6 +238,10 @@ def test_line_dedup_and_counters_survive_restart(spark, scratch_dir):
         incremental.start_quality_monitor(
             _landing_stream(spark, landing), products, f"{scratch_dir}/monitor", f"{scratch_dir}/monitor_ckpt"
         ).awaitTermination()
+    # Every distinct line is remembered: on disk, and for this query alone.
+    with open(f"{scratch_dir}/dedup_ckpt/offsets/0") as log:
+        assert incremental.ROCKSDB in log.read()
+    assert spark.conf.get(incremental.STATE_PROVIDER) != incremental.ROCKSDB
     emitted = sorted(map(tuple, spark.read.schema(schema).parquet(f"{scratch_dir}/dedup").collect()), key=repr)
     assert emitted == sorted([(1, 1, 1, 1), (None, 1, 2, None), (2, 7, 1, 3)], key=repr)
     (counts,) = read_silver(spark, f"{scratch_dir}/monitor").collect()
