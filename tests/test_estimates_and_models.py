@@ -209,3 +209,23 @@ def test_segments_read_the_lines_once(spark):
     kinds = {(r.user_id % 2, r.segment) for r in found}
     assert len(found) == 40 and len(kinds) == 2 and len({segment for _, segment in kinds}) == 2
     assert read.value == 400
+
+
+def test_features_read_the_lines_once(spark):
+    """Customer 1 buys product 5 in both orders and again in the last basket, product 6 once."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(flag):
+        read.add(1)
+        return flag
+
+    header = "order_id bigint, user_id bigint, eval_set string, order_number int, days_since_prior_order string"
+    headers = spark.createDataFrame([(1, 1, "prior", 1, None), (2, 1, "prior", 2, "7.0"), (3, 1, "train", 3, "9.0"), (4, 2, "prior", 1, None)], header)
+    line = "order_id bigint, product_id bigint, add_to_cart_order int, reordered int"
+    lines = spark.createDataFrame([(1, 5, 1, 0), (1, 6, 2, 0), (2, 5, 1, 1), (4, 5, 1, 0)], line)
+    last = spark.createDataFrame([(3, 5, 1, 1), (3, 8, 2, 0)], line)
+    found = model_ops.candidate_features(headers, lines.withColumn("reordered", counted("reordered")), last).collect()
+    rows = {r.product_id: (r.label, r.up_orders, r.u_orders, r.u_products, r.up_since_last, r.p_orders, r.p_repeat_share) for r in found}
+    assert rows == {5: (1, 2.0, 2.0, 2.0, 0.0, 3.0, 0.5), 6: (0, 1.0, 2.0, 2.0, 1.0, 1.0, 0.0)}
+    assert read.value == 4
