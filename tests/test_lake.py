@@ -311,3 +311,13 @@ def test_key_predicates_take_every_row_once(spark):
     keys = spark.createDataFrame([("x",), ("15.0",), ("",), (None,), ("7",), ("12",), ("1 ",)], "k string")
     taken = [k for p in last_digit_predicates("k", 4) for k in keys.where(p).collect()]
     assert sorted(taken, key=repr) == sorted(keys.collect(), key=repr)
+
+
+def test_compressed_parts_hold_the_same_rows(spark, scratch_dir):
+    products = _products(spark)
+    bronze.write_run(products.coalesce(1), scratch_dir, "products", "20260401", chunk_size=3, compressed=True)
+    assert len(glob.glob(f"{bronze.run_folder(scratch_dir, 'products', '20260401')}/*.csv.gz")) == 3
+    bronze.write_run(products, scratch_dir, "products", "20260402", chunk_size=3)
+    raw = bronze.all_runs(spark, scratch_dir, "products", SILVER_SCHEMAS["products"].fieldNames())
+    for run_id in ("20260401", "20260402"):
+        assert _rows(type_table(raw.where(F.col("run_id") == run_id), "products")) == _rows(products)
