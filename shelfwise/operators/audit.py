@@ -12,7 +12,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,17 +125,16 @@ def reorder_flag_audit(order_lines: DataFrame, order_headers: DataFrame) -> Data
     """Lines whose stored flag disagrees with the user's own purchase history.
 
     expected is 1 when the user bought the product in an earlier order; the
-    earliest order number per (user, product) decides it. That minimum is a
-    hash aggregation joined back on (user, product), so a hot pair combines
-    map-side and is split by adaptive skew handling, instead of sitting in
-    one window partition.
+    earliest order number per (user, product) decides it. Lines are dealt by
+    user and product once and get that minimum there. A pair has no more lines
+    than the user's orders and their repeats, and its rows can spill to disk.
     """
-    orders = unique_orders(order_headers).select("order_id", "user_id", "order_number")
+    orders = unique_orders(order_headers).where("user_id is not null").select("order_id", "user_id", "order_number")
     lines = order_lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).join(
         orders, "order_id"
     )
-    first = lines.groupBy("user_id", "product_id").agg(F.min("order_number").alias("_first"))
-    checked = lines.join(first, ["user_id", "product_id"]).withColumn(
+    first = F.min("order_number").over(Window.partitionBy("user_id", "product_id"))
+    checked = lines.withColumn("_first", first).withColumn(
         "expected", (F.col("order_number") > F.col("_first")).cast("int")
     )
     return checked.where(
