@@ -38,10 +38,16 @@ def reorder_point(
     lead_time_days: float = DEFAULT_LEAD_TIME_DAYS,
     service_z: float = DEFAULT_SERVICE_Z,
 ) -> DataFrame:
+    """Reorder point of every product.
+
+    Lines are dealt by customer once; all that is summed up per customer is found there.
+    """
     days = user_timeline_days(order_headers).select("order_id", "user_id", "day")
     daily = (
         order_lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .join(days, "order_id")
+        .select("user_id", "product_id", "day")
+        .repartition("user_id")
         .groupBy("user_id", "product_id", "day")
         .agg(F.count(F.lit(1)).alias("_units"))
     )
