@@ -15,7 +15,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.supply import shipped_units
+from shelfwise.operators.supply import shipped_lines
 
 DEFAULT_CUT_OFF = date(2026, 3, 17)
 WEEKS = 12
@@ -52,13 +52,13 @@ def demand_forecast(
 ) -> DataFrame:
     """``product_id``, ``day`` and ``units_forecast`` of every product shipped up to ``cut_off``.
 
-    Nothing shipped later is used. Lines are totalled per product and day first; only the
-    company's totals of the last weeks, one number a day, go to the driver. A product
-    without units in these weeks is forecast to have none.
+    Nothing shipped later is used. Every line adds its day's weight to its product's share, so
+    no totals per product and day are needed; only the company's totals of the last weeks, one
+    number a day, go to the driver. A product without units in these weeks is forecast to have none.
     """
-    units = shipped_units(order_lines, shipments, cut_off).groupBy("product_id", "day").agg(F.sum("units").alias("units"))
+    lines = shipped_lines(order_lines, shipments, cut_off).withColumnRenamed("shipped_on", "day")
     since = cut_off - timedelta(days=7 * WEEKS)
-    recent = units.where(F.col("day") > F.lit(since)).groupBy("day").agg(F.sum("units").alias("units"))
+    recent = lines.where(F.col("day") > F.lit(since)).groupBy("day").agg(F.count(F.lit(1)).alias("units"))
     totals = {row.day: row.units for row in recent.collect()}
     curve = company_curve(totals, cut_off, days)
 
@@ -67,11 +67,11 @@ def demand_forecast(
 
     every = sum(weight(day) * total for day, total in totals.items())
     age = F.datediff(F.lit(cut_off), "day")
-    weighed = F.when(F.col("day") > F.lit(since), F.col("units") * F.pow(F.lit(0.5), age / HALF_LIFE)).otherwise(0.0)
+    weighed = F.when(F.col("day") > F.lit(since), F.pow(F.lit(0.5), age / HALF_LIFE)).otherwise(0.0)
     share = (F.sum(weighed) / F.lit(every or 1.0)).alias("share")
     coming = F.array(*[F.struct(F.lit(day).alias("day"), F.lit(total).alias("total")) for day, total in curve.items()])
     return (
-        units.groupBy("product_id")
+        lines.groupBy("product_id")
         .agg(share)
         .select("product_id", "share", F.inline(coming))
         .select("product_id", "day", (F.col("share") * F.col("total")).alias("units_forecast"))

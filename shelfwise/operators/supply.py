@@ -23,8 +23,8 @@ DEFAULT_PERIOD_DAYS = 90
 DEFAULT_SERVICE_Z = 1.645
 
 
-def shipped_units(order_lines: DataFrame, shipments: DataFrame, last_day: date) -> DataFrame:
-    """Order lines shipped per warehouse, product and day, up to ``last_day``.
+def shipped_lines(order_lines: DataFrame, shipments: DataFrame, last_day: date) -> DataFrame:
+    """The order lines shipped up to ``last_day``, with ``warehouse_id`` and ``shipped_on``.
 
     An order's repeated shipment rows count once, its repeated lines each time.
     """
@@ -33,11 +33,15 @@ def shipped_units(order_lines: DataFrame, shipments: DataFrame, last_day: date)
         order_lines.where("order_id is not null and product_id is not null")
         .select("order_id", "product_id")
         .join(sent, "order_id")
-        .groupBy("warehouse_id", "product_id", F.col("shipped_on").alias("day"))
-        .agg(F.count(F.lit(1)).alias("units"))
     )
 
 
+def shipped_units(order_lines: DataFrame, shipments: DataFrame, last_day: date) -> DataFrame:
+    """Number of order lines shipped per warehouse, product and day, up to ``last_day``."""
+    lines = shipped_lines(order_lines, shipments, last_day)
+    return lines.groupBy("warehouse_id", "product_id", F.col("shipped_on").alias("day")).agg(F.count(F.lit(1)).alias("units"))
+
+
 def lead_time_totals(purchases: DataFrame) -> DataFrame:
     """Per product: number, sum and sum of squares of its lead times in days.
 
