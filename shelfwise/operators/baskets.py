@@ -12,19 +12,26 @@ baskets are split by adaptive execution's skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+from itertools import combinations, groupby
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.dimensions import product_rows
-from shelfwise.session import new_work_dir
+from shelfwise.session import new_work_dir, store_table
+
+ITEMSETS = "items array<bigint>, size int, orders bigint, support double"
 
 
 def basket_items(order_lines: DataFrame) -> DataFrame:
-    """Distinct (order_id, product_id) with both non-NULL."""
+    """Distinct (order_id, product_id) with both non-NULL, whole baskets together."""
     return (
         order_lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .select("order_id", "product_id")
+        .repartition("order_id")
         .distinct()
     )
 
@@ -105,50 +112,73 @@ def association_rules(
     )
 
 
+def _holding(baskets: DataFrame, itemsets: list[tuple], tasks: int) -> dict[tuple, int]:
+    """The number of baskets that hold each product set; sets sharing all but their last product share work."""
+    itemsets = sorted(itemsets)
+    products = sorted({product for itemset in itemsets for product in itemset})
+    row = {product: k for k, product in enumerate(products)}
+    groups = [(list(first), [row[x[-1]] for x in same]) for first, same in groupby(itemsets, key=lambda x: tuple(row[p] for p in x[:-1]))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(itemsets), dtype="int64")
+        for batch in batches:
+            lists = batch.column(0)
+            items = lists.flatten().to_numpy()
+            basket = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            place = np.minimum(np.searchsorted(products, items), len(products) - 1)
+            known = np.asarray(products)[place] == items
+            # One bit for each product and basket, in words of 64 bits.
+            held = np.zeros((len(products), -(-len(lists) // 64) * 64), dtype=bool)
+            held[place[known], basket[known]] = True
+            bits = np.packbits(held, axis=1).view("uint64")
+            done = 0
+            for first, last in groups:
+                both = bits[last] & np.bitwise_and.reduce(bits[first], axis=0)
+                found[done:done + len(last)] += np.bitwise_count(both).sum(axis=1, dtype="int64")
+                done += len(last)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(itemsets)), pa.int64()), pa.array(found)], ["k", "orders"])
+
+    if not itemsets:
+        return {}
+    counted = baskets.repartition(tasks).mapInArrow(count, "k bigint, orders bigint").groupBy("k").agg(F.sum("orders").alias("orders"))
+    return {itemsets[row.k]: row.orders for row in counted.collect()}
+
+
 def frequent_itemsets(
     order_lines: DataFrame, min_support: float = 0.01, partitions: int | None = None
 ) -> DataFrame:
     """Every product set in at least ``min_support`` of the baskets, any size.
 
-    Spark ML's parallel FP-growth mines the sets from one item array per
-    basket, stored once so that counting and mining read the same copy.
-    Each basket first keeps only its frequent single products (no
-    larger set can contain any other), so an array never holds more than the
-    number of frequent products, at most the mean basket size divided by
-    ``min_support``. FP-growth runs at a hair below the threshold rescaled to
-    the baskets it is given, and the exact ``orders / N >= min_support`` test
-    over all N baskets is applied afterwards.
+    A set is never more frequent than its parts. So each basket first keeps only its
+    frequent single products, at most the mean basket size divided by ``min_support``, and
+    frequent sets grow by one product a round. Each round counts the next sets over all
+    baskets, in ``partitions`` tasks; only the sets and their counts come to the driver.
     """
+    spark = order_lines.sparkSession
+    work = new_work_dir(spark, "itemsets")
     n = basket_count(order_lines)
     items = basket_items(order_lines)
-    frequent = item_orders(items).where(_support("orders", n) >= min_support)
+    frequent = store_table(item_orders(items).where(_support("orders", n) >= min_support), f"{work}/frequent")
     baskets = (
         items.join(frequent.select("product_id"), "product_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_set("product_id").alias("items"))
-    )
-    stored = f"{new_work_dir(order_lines.sparkSession, 'itemsets')}/baskets"
-    baskets.write.mode("overwrite").parquet(stored)
-    baskets = order_lines.sparkSession.read.parquet(stored)
-    given = baskets.count()
-    if given == 0:
-        return baskets.sparkSession.createDataFrame(
-            [], "items array<bigint>, size int, orders bigint, support double"
-        )
-    scaled = min(1.0, min_support * n / given * (1 - 1e-9))
-    fp = FPGrowth(itemsCol="items", minSupport=scaled, minConfidence=1.0)
-    if partitions:
-        fp = fp.setNumPartitions(partitions)
-    found = fp.fit(baskets).freqItemsets
-    return (
-        found.select(
-            F.array_sort("items").cast("array<bigint>").alias("items"),
-            F.size("items").cast("int").alias("size"),
-            F.col("freq").cast("bigint").alias("orders"),
-        )
-        .withColumn("support", _support("orders", n))
-        .where(F.col("support") >= min_support)
+        .agg(F.collect_list(F.col("product_id").cast("bigint")).alias("items"))
+        .where(F.size("items") > 1)
+        .select("items")
     )
+    baskets = store_table(baskets, f"{work}/baskets")
+    tasks = partitions or 4 * spark.sparkContext.defaultParallelism
+    grown = {(row.product_id,): row.orders for row in frequent.collect()}
+    found = dict(grown)
+    while grown:
+        last = sorted(grown)
+        wider = [
+            (*a, b[-1]) for _, same in groupby(last, key=lambda x: x[:-1]) for a, b in combinations(same, 2)
+            if all((*a[:i], *a[i + 1:], b[-1]) in grown for i in range(len(a) - 1))
+        ]
+        grown = {k: orders for k, orders in _holding(baskets, wider, tasks).items() if orders / n >= min_support}
+        found |= grown
+    return spark.createDataFrame([(list(k), len(k), orders, orders / n) for k, orders in found.items()], ITEMSETS)
 
 
 def product_similarity_top_k(order_lines: DataFrame, k: int = 10) -> DataFrame:
