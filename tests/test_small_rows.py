@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import combinations
 
 import numpy as np
 
@@ -43,6 +44,14 @@ def test_itemsets_on_built_rows(spark):
     assert got == {(10,): 4, (20,): 2, (30,): 2, (10, 20): 2, (10, 30): 2}
 
 
+def test_product_sets_are_counted_across_many_baskets(spark):
+    rng = random.Random(3)
+    baskets = [tuple(sorted(rng.sample(range(6), rng.randint(2, 5)))) for _ in range(150)]
+    sets = [s for size in (2, 3) for s in combinations(range(5), size)]
+    found = basket_ops._holding(spark.createDataFrame([(list(b),) for b in baskets], "items array<bigint>"), sets, 2)
+    assert found == {s: sum(set(s) <= set(b) for b in baskets) for s in sets}
+
+
 def test_pairs_and_rules_on_built_rows(spark):
     pairs = {(r.product_a, r.product_b): r.orders
              for r in basket_ops.product_pair_cooccurrence(_lines(spark), 0.2).collect()}
