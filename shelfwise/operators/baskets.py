@@ -1,17 +1,18 @@
 """Market-basket analytics: co-occurring pairs, rules, itemsets, similarity.
 
 A basket is the set of distinct non-NULL products of one non-NULL order id;
-N is the number of such order ids. Pair counts come from a self-join of
-the (order, product) set on the order id, keeping a < b, followed by a
-hash aggregation that combines map-side, so a hot product's pairs collapse
-before the shuffle. Where a support threshold exists, products below it are
-dropped before the join (a pair is never more frequent than either of its
-products), which bounds the join by the frequent products only. Skewed
-baskets are split by adaptive execution's skew-join handling.
+N is the number of such order ids. Tasks list and count the pairs of many
+baskets at once, so a hot product's pairs collapse before the shuffle. Products
+are dealt into blocks, and the counts of two blocks' products meet in one task;
+a hot product's pairs are thereby spread over as many tasks as there are blocks.
+Where a support threshold exists, products below it are dropped first (a pair is
+never more frequent than either of its products). A huge basket is cut into
+ranges of products that are paired with the rest of it in different tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, groupby
 
@@ -49,21 +50,177 @@ def item_orders(items: DataFrame) -> DataFrame:
     return items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def pair_orders(items: DataFrame, keep_products: DataFrame | None = None) -> DataFrame:
-    """product_a < product_b and orders: baskets holding both.
+# Pairs that a task lists before it counts them, and about the pairs of two blocks of products.
+PAIRS_AT_ONCE = 1 << 22
+
+
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids in order, and the place of each id among them."""
+    low, span = int(ids.min()), int(ids.max()) - int(ids.min()) + 1
+    if span > 4 * len(ids) + 1_000_000:
+        return np.unique(ids, return_inverse=True)
+    seen = np.zeros(span, dtype=bool)
+    seen[ids - low] = True
+    return np.flatnonzero(seen) + low, (np.cumsum(seen) - 1)[ids - low]
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Rows of numbers as compressed differences, equal bytes of all numbers together."""
+    steps = np.diff(numbers, axis=1, prepend=0)
+    return pa.compress(np.ascontiguousarray(steps.reshape(-1, 1).view("uint8").T).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    """Three rows of ``size`` numbers from their packed form."""
+    steps = np.frombuffer(pa.decompress(packed, 24 * size, codec="zstd", asbytes=True), dtype="uint8")
+    return np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view("int64").reshape(3, size), axis=1)
+
+
+def _count_pairs(items: np.ndarray, block: np.ndarray, partners: np.ndarray, blocks: int) -> Iterator[tuple[int, int, bytes]]:
+    """Two blocks, the number of different pairs between them, and these with their counts, packed.
+
+    Each item is paired with as many items after it as ``partners`` says.
+    """
+    left = np.repeat(np.arange(len(partners)), partners)
+    right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(partners) - partners, partners)
+    products, number = _numbered(items)
+    own = np.zeros(len(products), dtype="int64")
+    own[number] = block
+    left, right = number[left], number[right]
+    keys = np.sort(np.minimum(left, right) * len(products) + np.maximum(left, right))
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    a, b = np.divmod(keys[starts], len(products))
+    both = np.minimum(own[a], own[b]) * blocks + np.maximum(own[a], own[b])
+    order = np.argsort(both.astype("uint16" if blocks < 256 else "int64"), kind="stable")
+    counted = np.stack([products[a], products[b], np.diff(starts, append=len(keys))])[:, order]
+    met, firsts = np.unique(both[order], return_index=True)
+    for blocks_met, first, end in zip(met.tolist(), firsts, np.r_[firsts[1:], len(order)]):
+        yield blocks_met, int(end - first), _pack(counted[:, first:end])
+
+
+def _stored_baskets(items: DataFrame) -> DataFrame:
+    """``items``, the products of every basket, as a stored table."""
+    baskets = items.groupBy("order_id").agg(F.collect_list(F.col("product_id").cast("bigint")).alias("items"))
+    return store_table(baskets.select("items"), f"{new_work_dir(items.sparkSession, 'baskets')}/baskets")
+
+
+def _packed_pairs(baskets: DataFrame) -> tuple[DataFrame, int]:
+    """Partial pair counts by the two ``blocks`` of their products, and the number of blocks.
+
+    The baskets must be stored: they are read before, as the number of pairs decides on that of the blocks.
+    """
+    at_once = PAIRS_AT_ONCE
+    baskets = baskets.where(F.size("items") > 1)
+    size = F.size("items").cast("double")
+    pairs = baskets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    blocks = max(4, math.ceil(math.sqrt(2 * pairs / at_once)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def counted() -> pa.RecordBatch:
+            rows = list(_count_pairs(*map(np.concatenate, zip(*held)), blocks))
+            held.clear()
+            kinds = (pa.int32(), pa.int32(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["blocks", "size", "packed"])
+
+        waiting = 0
+        for batch in batches:
+            lists, first = batch.column("items"), batch.column("first").to_numpy()
+            offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            sizes = np.diff(offsets)
+            place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
+            begin, end = np.repeat(first, sizes), np.repeat(first + np.maximum(1, at_once // sizes), sizes)
+            partners = np.where((place >= begin) & (place < end), np.repeat(sizes, sizes) - 1 - place, 0)
+            values, block = lists.flatten().to_numpy(), batch.column("block").flatten().to_numpy()
+            # Whole baskets are held until they give enough pairs.
+            listed = np.r_[0, np.cumsum(partners)][offsets]
+            done = 0
+            while done < len(sizes):
+                end = max(done + 1, int(np.searchsorted(listed, listed[done] + at_once - waiting, side="right")) - 1)
+                part = slice(offsets[done], offsets[end])
+                held.append((values[part], block[part], partners[part]))
+                waiting += int(listed[end] - listed[done])
+                done = end
+                if done < len(sizes) or waiting >= at_once:
+                    yield counted()
+                    waiting = 0
+        if held:
+            yield counted()
+
+    # A huge basket comes once for every range of its products that are paired with those after them.
+    whole = size * size <= at_once
+    ranges = F.explode(F.expr(f"sequence(0, size(items) - 2, greatest(1, int({at_once} div size(items))))")).alias("first")
+    ordinary = baskets.where(whole).select("items", F.lit(0).alias("first"))
+    huge = baskets.where(~whole).select("items", ranges).repartition("items", "first")
+    block = F.transform("items", lambda x: F.pmod(F.xxhash64(x), F.lit(blocks)).cast("int")).alias("block")
+    listed = ordinary.unionByName(huge).select("items", block, "first")
+    return listed.mapInArrow(count, "blocks int, size int, packed binary"), blocks
+
+
+def _add_up(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both products and the number of baskets of every pair in packed partial counts."""
+    parts = [_unpack(x.as_py(), n.as_py()) for x, n in zip(packed.column("packed"), packed.column("size"))]
+    a, b, orders = np.concatenate(parts, axis=1)
+    (first, a), (second, b) = _numbered(a), _numbered(b)
+    keys = a * len(second) + b
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    a, b = np.divmod(keys[starts], len(second))
+    return first[a], second[b], np.add.reduceat(orders[order], starts)
+
+
+def pair_orders(items: DataFrame, keep_products: DataFrame | None = None, min_orders: int = 1) -> DataFrame:
+    """product_a < product_b and orders: baskets holding both, ``min_orders`` at least.
 
     ``keep_products`` (a product_id column) restricts both sides to those
-    products before the self-join.
+    products before pairs are listed.
     """
     if keep_products is not None:
         items = items.join(keep_products.select("product_id"), "product_id", "left_semi")
-    left = items.select("order_id", F.col("product_id").alias("product_a"))
-    right = items.select("order_id", F.col("product_id").alias("product_b"))
-    return (
-        left.join(right, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders"))
+
+    def merge(packed: pa.Table) -> pa.Table:
+        a, b, orders = _add_up(packed)
+        kept = orders >= min_orders
+        return pa.table({"product_a": a[kept], "product_b": b[kept], "orders": orders[kept]})
+
+    packed, _ = _packed_pairs(_stored_baskets(items))
+    return packed.groupBy("blocks").applyInArrow(merge, "product_a bigint, product_b bigint, orders bigint")
+
+
+def _closest(baskets: DataFrame, k: int) -> DataFrame:
+    """Each product's neighbours that can be among its ``k`` most similar ones, with all three counts.
+
+    The best of every block of neighbours are kept, and all that rounding might put in their place.
+    """
+    packed, blocks = _packed_pairs(baskets)
+    counts = item_orders(baskets.select(F.explode("items").alias("product_id")))
+    own = F.pmod(F.xxhash64("product_id"), F.lit(blocks)).cast("int").alias("own")
+    spread = counts.select("product_id", "orders", own, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    spread = spread.select((F.least("own", "other") * blocks + F.greatest("own", "other")).alias("blocks"), "product_id", "orders")
+
+    def best(packed: pa.Table, known: pa.Table) -> pa.Table:
+        names = ["product_id", "neighbor_id", "orders", "_na", "_nb"]
+        if not packed.num_rows:
+            return pa.table({name: pa.array([], pa.int64()) for name in names})
+        a, b, orders = _add_up(packed)
+        known = known.sort_by("product_id")
+        ids, totals = known.column("product_id").to_numpy(), known.column("orders").to_numpy()
+        a, b = np.searchsorted(ids, a), np.searchsorted(ids, b)
+        product, neighbor, orders = np.r_[a, b], np.r_[b, a], np.r_[orders, orders]
+        score = orders.astype("float64") ** 2 / totals[neighbor]
+        order = np.lexsort((-score, product))
+        product, score = product[order], score[order]
+        starts = np.flatnonzero(np.r_[True, product[1:] != product[:-1]])
+        sizes = np.diff(starts, append=len(product))
+        last = score[starts + np.minimum(sizes, k) - 1]
+        kept = score >= np.repeat(last, sizes) * (1 - 1e-9)
+        product, neighbor, orders = product[kept], neighbor[order][kept], orders[order][kept]
+        return pa.table([ids[product], ids[neighbor], orders, totals[product], totals[neighbor]], names=names)
+
+    return packed.groupBy("blocks").cogroup(spread.groupBy("blocks")).applyInArrow(
+        best, "product_id bigint, neighbor_id bigint, orders bigint, _na bigint, _nb bigint"
     )
 
 
@@ -186,22 +343,10 @@ def product_similarity_top_k(order_lines: DataFrame, k: int = 10) -> DataFrame:
 
     Ties are decided on the exact ratio: for a fixed product, similarity
     orders as co_orders^2 / orders(neighbor), which is compared as an exact
-    scaled decimal, then by the lower neighbor id. The rank filter is
-    pushed below the shuffle as a per-partition group limit.
+    scaled decimal, then by the lower neighbor id. Only neighbours that are
+    among the closest of their block get that far.
     """
-    items = basket_items(order_lines)
-    counts = item_orders(items)
-    pairs = pair_orders(items)
-    both = pairs.select(
-        F.col("product_a").alias("product_id"), F.col("product_b").alias("neighbor_id"), "orders"
-    ).unionByName(
-        pairs.select(
-            F.col("product_b").alias("product_id"), F.col("product_a").alias("neighbor_id"), "orders"
-        )
-    )
-    own = counts.select("product_id", F.col("orders").alias("_na"))
-    other = counts.select(F.col("product_id").alias("neighbor_id"), F.col("orders").alias("_nb"))
-    scored = both.join(own, "product_id").join(other, "neighbor_id")
+    scored = _closest(_stored_baskets(basket_items(order_lines)), k)
     co = F.col("orders").cast("decimal(38,0)")
     exact = F.floor(co * co * F.lit(10**18).cast("decimal(38,0)") / F.col("_nb").cast("decimal(38,0)"))
     w = Window.partitionBy("product_id").orderBy(exact.desc(), F.col("neighbor_id"))

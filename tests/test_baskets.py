@@ -135,3 +135,26 @@ def test_similarity_ties_use_exact_ratio(spark):
     top = basket_ops.product_similarity_top_k(lines, k=2).where("product_id = 1").orderBy("rank").collect()
     assert [r.neighbor_id for r in top] == [2, 3]
     assert math.isclose(top[0].similarity, top[1].similarity)
+
+
+@pytest.mark.parametrize("at_once", [10, 1 << 22])
+def test_pairs_of_huge_baskets_and_many_blocks(spark, monkeypatch, at_once):
+    """Ids of any size, and baskets too large to be paired at once, in made-up orders."""
+    monkeypatch.setattr(basket_ops, "PAIRS_AT_ONCE", at_once)
+    baskets = [[1, 2, 3], list(range(-5, 20)), [2, 2**62, -(2**61)], [7], [2, 3, 2**62], [1, 2]]
+    rows = [(o, p) for o, basket in enumerate(baskets) for p in basket]
+    want = defaultdict(int)
+    for basket in baskets:
+        for pair in itertools.combinations(sorted(basket), 2):
+            want[pair] += 1
+    items = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    assert {(r.product_a, r.product_b): r.orders for r in basket_ops.pair_orders(items).collect()} == want
+    often = {(r.product_a, r.product_b): r.orders for r in basket_ops.pair_orders(items, min_orders=2).collect()}
+    assert often == {pair: orders for pair, orders in want.items() if orders > 1}
+
+
+def test_products_are_compared_without_joining_lines(spark):
+    """Pairs are counted within tasks: no join makes a row of every pair in every basket."""
+    items = spark.createDataFrame([(1, 1), (1, 2)], "order_id bigint, product_id bigint")
+    plan = basket_ops.pair_orders(items)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
