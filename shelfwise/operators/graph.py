@@ -20,20 +20,18 @@ from shelfwise.operators.components import connected_components
 from shelfwise.session import new_work_dir, remove_own_dir, store_table
 
 
-def copurchase_edges(order_lines: DataFrame, min_orders: int = 1) -> DataFrame:
-    """Undirected weighted edges as both directions: src, dst, weight."""
+def copurchase_pairs(order_lines: DataFrame, min_orders: int = 1) -> DataFrame:
+    """Undirected weighted edges, each once: product_a < product_b, orders."""
     items = basket_items(order_lines)
     keep = None
     if min_orders > 1:
         keep = item_orders(items).where(F.col("orders") >= min_orders)
-    pairs = pair_orders(items, keep).where(F.col("orders") >= min_orders)
-    return pairs.select(
-        F.col("product_a").alias("src"), F.col("product_b").alias("dst"), F.col("orders").alias("weight")
-    ).unionByName(
-        pairs.select(
-            F.col("product_b").alias("src"), F.col("product_a").alias("dst"), F.col("orders").alias("weight")
-        )
-    )
+    return pair_orders(items, keep, min_orders)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Every edge in both directions: src, dst, weight."""
+    return pairs.toDF("src", "dst", "weight").unionByName(pairs.toDF("dst", "src", "weight"))
 
 
 def copurchase_pagerank(
@@ -52,28 +50,24 @@ def copurchase_pagerank(
     """
     spark = order_lines.sparkSession
     work = new_work_dir(spark, "pagerank")
-    edges = copurchase_edges(order_lines, min_orders)
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    transitions = store_table(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")),
-        f"{work}/transitions",
-    )
-    nodes = transitions.select(F.col("src").alias("product_id")).distinct()
+    edges = _both_ways(store_table(copurchase_pairs(order_lines, min_orders), f"{work}/pairs"))
+    nodes = store_table(edges.groupBy(F.col("src").alias("product_id")).agg(F.sum("weight").alias("_w")), f"{work}/nodes")
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+        return nodes.select("product_id", F.lit(None).cast("double").alias("rank"))
     ranks = store_table(nodes.withColumn("rank", F.lit(1.0 / n)), f"{work}/round_0")
     teleport = (1.0 - damping) / n
     for i in count(1):
         contrib = (
-            transitions.join(ranks.select(F.col("product_id").alias("src"), "rank"), "src")
+            edges.join(ranks.select(F.col("product_id").alias("src"), (F.col("rank") / F.col("_w")).alias("_share")), "src")
             .groupBy(F.col("dst").alias("product_id"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+            .agg(F.sum(F.col("_share") * F.col("weight")).alias("_in"))
         )
         new_rank = F.lit(teleport) + F.lit(damping) * F.col("_in")
         updated = store_table(
-            contrib.join(ranks.select("product_id", F.col("rank").alias("_old")), "product_id").select(
+            contrib.join(ranks.select("product_id", "_w", F.col("rank").alias("_old")), "product_id").select(
                 "product_id",
+                "_w",
                 new_rank.alias("rank"),
                 (F.abs(new_rank - F.col("_old")) / new_rank).alias("_change"),
             ),
@@ -92,7 +86,7 @@ def product_communities(order_lines: DataFrame, min_orders: int = 20) -> DataFra
 
     Each component is labelled with its smallest product id.
     """
-    edges = copurchase_edges(order_lines, min_orders).where("src < dst").select("src", "dst")
+    edges = _both_ways(copurchase_pairs(order_lines, min_orders)).where("src < dst").select("src", "dst")
     labels = connected_components(edges).select(F.col("node").alias("product_id"), F.col("component").alias("component_id"))
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select("product_id", "component_id", "component_size")

@@ -158,3 +158,10 @@ def test_products_are_compared_without_joining_lines(spark):
     items = spark.createDataFrame([(1, 1), (1, 2)], "order_id bigint, product_id bigint")
     plan = basket_ops.pair_orders(items)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("min_orders", [1])
+def test_the_graph_is_built_without_joins(spark, min_orders):
+    lines = spark.createDataFrame([(1, 1), (1, 2)], "order_id bigint, product_id bigint")
+    plan = graph_ops.copurchase_pairs(lines, min_orders)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
