@@ -15,18 +15,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.baskets import basket_items, item_orders, pair_orders
+from shelfwise.operators.baskets import basket_items, pair_orders
 from shelfwise.operators.components import connected_components
 from shelfwise.session import new_work_dir, remove_own_dir, store_table
 
 
 def copurchase_pairs(order_lines: DataFrame, min_orders: int = 1) -> DataFrame:
     """Undirected weighted edges, each once: product_a < product_b, orders."""
-    items = basket_items(order_lines)
-    keep = None
-    if min_orders > 1:
-        keep = item_orders(items).where(F.col("orders") >= min_orders)
-    return pair_orders(items, keep, min_orders)
+    return pair_orders(basket_items(order_lines), min_orders=min_orders)
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -86,7 +82,7 @@ def product_communities(order_lines: DataFrame, min_orders: int = 20) -> DataFra
 
     Each component is labelled with its smallest product id.
     """
-    edges = _both_ways(copurchase_pairs(order_lines, min_orders)).where("src < dst").select("src", "dst")
-    labels = connected_components(edges).select(F.col("node").alias("product_id"), F.col("component").alias("component_id"))
+    pairs = copurchase_pairs(order_lines, min_orders).select("product_a", "product_b")
+    labels = connected_components(pairs).select(F.col("node").alias("product_id"), F.col("component").alias("component_id"))
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select("product_id", "component_id", "component_size")

@@ -160,7 +160,7 @@ def test_products_are_compared_without_joining_lines(spark):
     assert "Join" not in plan
 
 
-@pytest.mark.parametrize("min_orders", [1])
+@pytest.mark.parametrize("min_orders", [1, 20])
 def test_the_graph_is_built_without_joins(spark, min_orders):
     lines = spark.createDataFrame([(1, 1), (1, 2)], "order_id bigint, product_id bigint")
     plan = graph_ops.copurchase_pairs(lines, min_orders)._jdf.queryExecution().optimizedPlan().toString()
